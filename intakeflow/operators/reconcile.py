@@ -52,9 +52,9 @@ def call_requests(df: DataFrame, operation: str | None = None) -> DataFrame:
     return out.select(*CALL_COLUMNS)
 
 
-def join_replies(calls: DataFrame, replies: DataFrame) -> DataFrame:
-    """Left-join calls to their (deduplicated) reply; ``has_reply`` marks calls that got one."""
-    reply = replies.select(
+def reply_columns(replies: DataFrame) -> DataFrame:
+    """Replies renamed for pairing with calls."""
+    return replies.select(
         "request_id",
         F.col("status").alias("reply_status"),
         F.col("body").alias("reply_body"),
@@ -62,7 +62,11 @@ def join_replies(calls: DataFrame, replies: DataFrame) -> DataFrame:
         F.col("elapsed_ns"),
         F.lit(True).alias("has_reply"),
     )
-    joined = calls.join(reply, "request_id", "left")
+
+
+def join_replies(calls: DataFrame, replies: DataFrame) -> DataFrame:
+    """Left-join calls to their (deduplicated) reply; ``has_reply`` marks calls that got one."""
+    joined = calls.join(reply_columns(replies), "request_id", "left")
     return joined.withColumn("has_reply", F.coalesce(F.col("has_reply"), F.lit(False)))
 
 
@@ -190,7 +194,12 @@ def _with_reply_fields(df: DataFrame) -> DataFrame:
 
 
 def settle_calls(calls: DataFrame, replies: DataFrame) -> DataFrame:
-    """Join calls (see :func:`call_requests`) to replies and apply each operation's decision table.
+    """Join calls (see :func:`call_requests`) to replies and settle them (see :func:`settle_joined`)."""
+    return settle_joined(join_replies(calls, replies))
+
+
+def settle_joined(joined: DataFrame) -> DataFrame:
+    """Apply each operation's decision table to calls already paired with their reply columns.
 
     Adds ``outcome``, ``out_status``, ``account_number``, the failure triple
     (``error_message_id``, ``error_message``, ``error_detail``; "" kept apart
@@ -200,7 +209,7 @@ def settle_calls(calls: DataFrame, replies: DataFrame) -> DataFrame:
     ``elapsed_ns``.
     A call with no reply row is a failed call with text "no reply".
     """
-    staged = _with_reply_fields(join_replies(calls, replies))
+    staged = _with_reply_fields(joined)
     op = F.col("operation")
     per_op = {
         "create_account": _decide(_create_cases()),

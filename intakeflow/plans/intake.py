@@ -14,7 +14,6 @@ from intakeflow.functions.text import count_ninos, mask_ninos, nino_key
 from intakeflow.operators.cleanse import BANK_COLUMNS
 from intakeflow.operators.export import export_claimant_requests as claimant_request_table
 from intakeflow.operators.export import export_submissions as with_payload
-from intakeflow.operators.ingest import BAD_SHAPE
 from intakeflow.operators.ingest import ingest_applications as decode
 from intakeflow.operators.validate import check_birth_dates as birth_date_checks
 from intakeflow.operators.validate import utc_date
@@ -149,17 +148,28 @@ def nino_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_nino.where(F.col("birth_dates") >= 2)
 
 
+def _nonempty(name: str) -> F.Column:
+    """The array column, null when empty.
+
+    Naming the column twice keeps the optimizer from copying the rule
+    expression that builds it into the generator, so the rules stay in their
+    own projection and are evaluated once per row.
+    """
+    return F.when(F.size(name) > 0, F.col(name))
+
+
 def contract_violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per violated contract item."""
     checked = contract_checks(inputs.intake(spark, tables_dir))
-    items = checked.select("request_id", F.explode("violation_items").alias("item"))
+    items = checked.select("request_id", F.explode(_nonempty("violation_items")).alias("item"))
     return items.groupBy("item").agg(F.count_distinct("request_id").alias("requests"))
 
 
 def decode_error_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per failing field path and kind among bodies of the wrong shape."""
-    decoded = decode(inputs.intake(spark, tables_dir)).select("request_id", "error", "decode_failures")
-    failures = decoded.where(F.col("error") == BAD_SHAPE).select("request_id", F.explode("decode_failures").alias("f"))
+    decoded = decode(inputs.intake(spark, tables_dir)).select("request_id", "decode_failures")
+    # Bodies of the wrong shape are exactly those with failures listed.
+    failures = decoded.select("request_id", F.explode(_nonempty("decode_failures")).alias("f"))
     return failures.groupBy(F.col("f.path").alias("path"), F.col("f.kind").alias("kind")).agg(
         F.count_distinct("request_id").alias("requests")
     )
