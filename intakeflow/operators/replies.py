@@ -31,7 +31,7 @@ def decode_responses(df: DataFrame, body_col: str = "body", fields: dict[str, st
     )
     all_strings = F.lit(True)
     for name in fields:
-        all_strings = all_strings & (F.col(f"_type_{name}") == "string")
+        all_strings = all_strings & F.coalesce(F.col(f"_type_{name}") == "string", F.lit(False))
     kind = F.col("_target_type")
     error = (
         F.when(F.col("_reply").isNull(), F.lit(UNREADABLE))
