@@ -93,12 +93,14 @@ def _merge_versions(spark: SparkSession, state_dir: str, batch_id: int, fresh: D
     combined.groupBy(*keys).agg(*merge).write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
 
 
-COUNTER_MERGE = [
-    F.sum("calls").alias("calls"),
-    F.sum("counted_errors").alias("counted_errors"),
-    F.sum("total_elapsed_ns").alias("total_elapsed_ns"),
-    F.max("max_elapsed_ns").alias("max_elapsed_ns"),
-]
+def counter_merge() -> list:
+    """How partial counters combine."""
+    return [
+        F.sum("calls").alias("calls"),
+        F.sum("counted_errors").alias("counted_errors"),
+        F.sum("total_elapsed_ns").alias("total_elapsed_ns"),
+        F.max("max_elapsed_ns").alias("max_elapsed_ns"),
+    ]
 
 
 def call_counters(calls: DataFrame) -> DataFrame:
@@ -111,7 +113,9 @@ def call_counters(calls: DataFrame) -> DataFrame:
     )
 
 
-ALERT_MERGE = [F.sum("calls").alias("calls"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
+def alert_merge() -> list:
+    """How partial alert counts combine."""
+    return [F.sum("calls").alias("calls"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
 
 
 def alert_counts(calls: DataFrame) -> DataFrame:
@@ -154,11 +158,11 @@ def _running(spark: SparkSession, tables_dir: str, name: str, summarise, keys: l
 
 def stream_call_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running per-operation counters over the call stream, with unanswered calls settled at the end."""
-    return _running(spark, tables_dir, "stream_call_counters", call_counters, ["operation"], COUNTER_MERGE).select(
+    return _running(spark, tables_dir, "stream_call_counters", call_counters, ["operation"], counter_merge()).select(
         "operation", "calls", "counted_errors", F.col("total_elapsed_ns").cast("long").alias("total_elapsed_ns"), "max_elapsed_ns"
     )
 
 
 def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running alert counts over the call stream, with unanswered calls settled at the end."""
-    return _running(spark, tables_dir, "stream_alerts", alert_counts, ["alert"], ALERT_MERGE)
+    return _running(spark, tables_dir, "stream_alerts", alert_counts, ["alert"], alert_merge())
