@@ -25,8 +25,11 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in JOB_SETTINGS.items():
         spark.conf.set(key, value)
     shared = spark.conf.get("spark.checkpoint.dir", None)
-    if shared and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared)
+    if not spark.sparkContext.getCheckpointDir():
+        if shared:
+            spark.sparkContext.setCheckpointDir(shared)
+        else:
+            work_dir(spark)
     return spark
 
 
@@ -37,11 +40,12 @@ def work_dir(spark: SparkSession) -> str:
     executor can reach (HDFS, object store); a machine-local folder would lose
     work when an executor is lost.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running intake jobs")
+        # No checkpoint folder configured: use one inside the warehouse, which a
+        # cluster keeps on shared storage, and let reliable checkpoints use it too.
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_intakeflow_checkpoints"
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
