@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intakeflow.operators.cleanse import normalize_applications
-from intakeflow.operators.ingest import BAD_SHAPE, NO_JSON, NO_JSON_DETAIL, ingest_applications
+from intakeflow.operators.ingest import BAD_SHAPE, NO_JSON, ingest_applications
 from intakeflow.functions import sql
 from intakeflow.operators.validate import CONTRACT_PREFIX, CONTRACT_SUFFIX, string_rule_sql, utc_date
 from intakeflow.schemas import APPLICATION_CONTRACT, NESTED_FIELDS, ROOT_FIELDS

@@ -7,7 +7,7 @@ shared checkpoint folder (one new folder per run) and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from intakeflow.functions.durations import duration_label
@@ -21,13 +21,12 @@ from intakeflow.operators.lookup import lookup_accounts as account_lookup
 from intakeflow.operators.lookup import query_nino
 from intakeflow.operators.reconcile import CALL_LOG_COLUMNS, call_requests, settle_calls
 from intakeflow.operators.replies import decode_responses as reply_numbers
-from intakeflow.operators.triage import materialize
 from intakeflow.operators.validate import utc_date
 from intakeflow.plans import inputs
 from intakeflow.session import configure, run_dir
 
 
-def _count() -> F.Column:
+def _count() -> Column:
     return F.count(F.lit(1))
 
 

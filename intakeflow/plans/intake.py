@@ -7,10 +7,10 @@ shared checkpoint folder (one new folder per run) and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intakeflow.functions.text import count_ninos, mask_ninos, nino_key
+from intakeflow.functions.text import count_ninos, mask_ninos
 from intakeflow.operators.cleanse import BANK_COLUMNS
 from intakeflow.operators.export import export_claimant_requests as claimant_request_table
 from intakeflow.operators.export import export_submissions as with_payload
@@ -148,7 +148,7 @@ def nino_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_nino.where(F.col("birth_dates") >= 2)
 
 
-def _nonempty(name: str) -> F.Column:
+def _nonempty(name: str) -> Column:
     """The array column, null when empty.
 
     Naming the column twice keeps the optimizer from copying the rule
@@ -204,7 +204,3 @@ def redact_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     masked.write.mode("error").parquet(out)
     return spark.read.parquet(out)
 
-
-def intake_nino_keys(log: DataFrame) -> DataFrame:
-    """The person key of each intake request: the cleaned NINO without white space, upper case."""
-    return log.select("request_id", "operation", "received_at", "stage", nino_key(F.col("nino")).alias("person"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from intakeflow.operators.ingest import ingest_applications
 from intakeflow.operators.triage import materialize, triage_applications
