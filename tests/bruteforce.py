@@ -209,3 +209,38 @@ def triage(body, received_date):
     if dob.year < 1800:
         return "dob_before_1800", f["nino"]
     return "accepted", f["nino"]
+
+
+SUBJECT = {"create_account": "create account", "update_email": "update email",
+           "query_account": "query account", "claimant_check": "uc claimant check"}
+
+
+def settle(operation, reply):
+    """(out_status, counted_error, alert) of one call; ``reply`` is (status, body, exception) or None."""
+    status = reply[0] if reply is not None else None
+    body = reply[1] if reply is not None else None
+    status_alert = "Received unexpected http status in response to " + SUBJECT[operation]
+    call_alert = "Failed to make call to " + SUBJECT[operation]
+    if operation == "create_account":
+        if status is None:
+            return 500, True, call_alert
+        doc, ok = parse(body)
+        if status == 201:
+            has_number = ok and isinstance(doc, dict) and isinstance(doc.get("accountNumber"), str)
+            return (201, False, None) if has_number else (500, False, None)
+        if status == 409:
+            return 409, False, None
+        return 500, True, status_alert
+    if operation == "update_email":
+        if status == 200:
+            return 200, False, None
+        return (500, True, status_alert) if status is not None else (500, True, call_alert)
+    if operation == "query_account":
+        if status in (200, 400):
+            return status, False, None
+        return (500, False, None) if status is not None else (500, True, call_alert)
+    if status == 200 and parse(body)[1]:
+        return 200, False, None
+    if status == 200 or status is None:
+        return 500, True, call_alert
+    return 500, True, status_alert
