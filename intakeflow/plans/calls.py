@@ -23,6 +23,7 @@ from intakeflow.operators.reconcile import CALL_LOG_COLUMNS, call_requests, sett
 from intakeflow.operators.replies import decode_responses as reply_numbers
 from intakeflow.operators.validate import utc_date
 from intakeflow.plans import inputs
+from intakeflow.schemas import APPLICATION_COLUMNS
 from intakeflow.session import configure, run_dir
 
 
@@ -99,7 +100,8 @@ def call_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _intake_job(spark: SparkSession, tables_dir: str, operation: str, columns: list[str]) -> DataFrame:
     """Triage one intake operation, settle accepted requests and write submissions, quarantine and responses."""
-    log = inputs.triaged(spark, tables_dir).where(F.col("operation") == operation)
+    needed = [*inputs.CALL_INPUT, "error_message", "error_detail", *APPLICATION_COLUMNS]
+    log = inputs.triaged(spark, tables_dir, columns=list(dict.fromkeys(needed))).where(F.col("operation") == operation)
     settled = settle_calls(call_requests(log.where(F.col("stage") == "accepted")), inputs.replies(spark, tables_dir))
     out = run_dir(spark, operation)
     with_payload(log.where(F.col("stage") == "accepted")).select("request_id", "payload_json").write.mode("error").json(f"{out}/submissions")
@@ -311,7 +313,7 @@ def reply_extract_disagreements(spark: SparkSession, tables_dir: str) -> DataFra
 
 def _people(spark: SparkSession, tables_dir: str, log: DataFrame | None = None) -> DataFrame:
     """Every request of the three logs with its person key (NINO without white space, upper case)."""
-    log = log if log is not None else inputs.triaged(spark, tables_dir)
+    log = log if log is not None else inputs.triaged(spark, tables_dir, columns=inputs.CALL_INPUT)
     intake = log.select(
         "request_id", F.lit("intake_requests").alias("table_name"), "operation", "received_at", "stage",
         nino_key(F.col("nino")).alias("person"),
@@ -372,7 +374,7 @@ def query_param_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def application_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People reaching each step: claimant check, application, acceptance, account."""
-    log = inputs.triaged(spark, tables_dir)
+    log = inputs.triaged(spark, tables_dir, columns=inputs.CALL_INPUT)
     people = _people(spark, tables_dir, log).where(F.col("person").isNotNull())
     creates = inputs.settled_calls(spark, tables_dir, log).where(
         (F.col("operation") == "create_account") & F.col("outcome").isin("created", "already_existed")

@@ -16,9 +16,18 @@ def intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_requests(spark, tables_dir, "intake_requests")
 
 
-def triaged(spark: SparkSession, tables_dir: str, validate: bool = True) -> DataFrame:
-    """The intake log triaged once and stored, one row per request_id."""
-    return materialize(triage_applications(intake(spark, tables_dir), validate=validate))
+# Triaged columns a call needs.
+CALL_INPUT = ["request_id", "operation", "received_at", "stage", "nino"]
+
+
+def triaged(spark: SparkSession, tables_dir: str, validate: bool = True, columns: list[str] | None = None) -> DataFrame:
+    """The intake log triaged once and stored, one row per request_id.
+
+    ``columns`` names the triaged columns the caller reads; only those are
+    stored, so the raw bodies are not written again unless asked for.
+    """
+    log = triage_applications(intake(spark, tables_dir), validate=validate)
+    return materialize(log.select(*columns) if columns else log)
 
 
 def replies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,6 +62,6 @@ def call_table(triaged_log: DataFrame, queries: DataFrame, checks: DataFrame) ->
 
 def settled_calls(spark: SparkSession, tables_dir: str, triaged_log: DataFrame | None = None) -> DataFrame:
     """All calls settled against their replies, stored once for the reports that read them."""
-    log = triaged_log if triaged_log is not None else triaged(spark, tables_dir)
+    log = triaged_log if triaged_log is not None else triaged(spark, tables_dir, columns=CALL_INPUT)
     calls = call_table(log, queries_log(spark, tables_dir), checks_log(spark, tables_dir))
     return materialize(settle_calls(calls, replies(spark, tables_dir)))

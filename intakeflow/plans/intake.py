@@ -33,13 +33,13 @@ def ingest_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned application fields of every request whose body decodes."""
-    log = inputs.triaged(spark, tables_dir)
+    log = inputs.triaged(spark, tables_dir, columns=["request_id", "error", *APPLICATION_COLUMNS])
     return log.where(F.col("error").isNull()).select("request_id", *APPLICATION_COLUMNS)
 
 
 def normalize_bank_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned bank details of every decoded request that carries them."""
-    log = inputs.triaged(spark, tables_dir)
+    log = inputs.triaged(spark, tables_dir, columns=["request_id", "error", *BANK_COLUMNS])
     return log.where(F.col("error").isNull() & F.col("sort_code").isNotNull()).select("request_id", *BANK_COLUMNS)
 
 
@@ -66,25 +66,25 @@ def _write_triage(log: DataFrame, out: str) -> DataFrame:
 
 def triage_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Triage every intake request and write the accepted and quarantined tables."""
-    log = inputs.triaged(spark, tables_dir)
+    log = inputs.triaged(spark, tables_dir, columns=TRIAGE_COLUMNS)
     return _write_triage(log, run_dir(spark, "triage"))
 
 
 def triage_unvalidated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Triage with contract and birth-date checks switched off: decode and clean only."""
-    log = inputs.triaged(spark, tables_dir, validate=False)
+    log = inputs.triaged(spark, tables_dir, validate=False, columns=TRIAGE_COLUMNS)
     return _write_triage(log, run_dir(spark, "triage_unvalidated"))
 
 
 def triage_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per operation and triage stage."""
-    log = inputs.triaged(spark, tables_dir)
+    log = inputs.triaged(spark, tables_dir, columns=["operation", "stage"])
     return log.groupBy("operation", "stage").agg(F.count(F.lit(1)).alias("requests"))
 
 
 def export_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each accepted application as the canonical JSON record the provider receives."""
-    log = inputs.triaged(spark, tables_dir)
+    log = inputs.triaged(spark, tables_dir, columns=["request_id", "stage", *APPLICATION_COLUMNS])
     records = with_payload(log.where(F.col("stage") == "accepted")).select("request_id", "payload_json")
     out = run_dir(spark, "submissions")
     records.write.mode("error").json(out)
@@ -102,13 +102,13 @@ def export_claimant_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejections_by_system(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per calling system, payload version and triage stage."""
-    log = inputs.triaged(spark, tables_dir)
+    log = inputs.triaged(spark, tables_dir, columns=["system_id", "version", "stage"])
     return log.groupBy("system_id", "version", "stage").agg(F.count(F.lit(1)).alias("requests"))
 
 
 def rejections_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected requests per UTC day of receipt, operation and failing stage."""
-    log = inputs.triaged(spark, tables_dir)
+    log = inputs.triaged(spark, tables_dir, columns=["received_at", "operation", "stage"])
     rejected = log.where(F.col("stage") != "accepted")
     return rejected.groupBy(utc_date(F.col("received_at")).alias("day"), "operation", "stage").agg(
         F.count(F.lit(1)).alias("requests")
@@ -117,7 +117,7 @@ def rejections_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sort_code_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sort-code spellings as sent (digits as d, letters as a) and how many clean to dd-dd-dd."""
-    log = inputs.triaged(spark, tables_dir)
+    log = inputs.triaged(spark, tables_dir, columns=["error", "raw_sort_code", "sort_code"])
     decoded = log.where(F.col("error").isNull() & F.col("raw_sort_code").isNotNull())
     shape = F.regexp_replace(F.regexp_replace("raw_sort_code", "[A-Za-z]", "a"), "[0-9]", "d")
     valid = F.col("sort_code").rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{2}\z")
@@ -128,7 +128,7 @@ def sort_code_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_code_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country codes as sent and as cleaned."""
-    log = inputs.triaged(spark, tables_dir)
+    log = inputs.triaged(spark, tables_dir, columns=["error", "raw_country_code", "country_code"])
     decoded = log.where(F.col("error").isNull())
     return decoded.groupBy(F.col("raw_country_code").alias("raw_code"), F.col("country_code").alias("clean_code")).agg(
         F.count(F.lit(1)).alias("requests")
@@ -137,7 +137,7 @@ def country_code_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nino_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People (cleaned NINO) whose accepted applications give two or more birth dates."""
-    log = inputs.triaged(spark, tables_dir)
+    log = inputs.triaged(spark, tables_dir, columns=["stage", "nino", "date_of_birth"])
     accepted = log.where(F.col("stage") == "accepted")
     per_nino = accepted.groupBy("nino").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -195,7 +195,7 @@ def extra_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redact_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined requests with every NINO-shaped token in the raw body masked; written as a table."""
-    log = inputs.triaged(spark, tables_dir)
+    log = inputs.triaged(spark, tables_dir, columns=["request_id", "stage", "body"])
     rejected = log.where(F.col("stage") != "accepted")
     masked = rejected.select(
         "request_id", "stage", mask_ninos(F.col("body")).alias("masked_body"), count_ninos(F.col("body")).alias("nino_tokens")

@@ -15,6 +15,7 @@ from intakeflow.operators.export import export_submissions
 from intakeflow.operators.merge import commit, read_current, upsert
 from intakeflow.operators.reconcile import CALL_LOG_COLUMNS, settle_calls
 from intakeflow.plans import inputs
+from intakeflow.schemas import APPLICATION_COLUMNS
 from intakeflow.session import run_dir
 
 ACCEPTED_SCHEMA = "request_id BIGINT, operation STRING, received_at TIMESTAMP, nino STRING, payload_json STRING"
@@ -30,7 +31,7 @@ def merge_accepted(spark: SparkSession, table_dir: str, triaged_batch: DataFrame
 def accepted_applications_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert accepted applications by request id; a second load of the same rows changes nothing."""
     table = run_dir(spark, "accepted_applications")
-    log = inputs.triaged(spark, tables_dir)
+    log = inputs.triaged(spark, tables_dir, columns=["request_id", "operation", "received_at", "stage", *APPLICATION_COLUMNS])
     merge_accepted(spark, table, log)
     return merge_accepted(spark, table, log)
 
@@ -75,7 +76,7 @@ def apply_email_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     written as a new version of the account table; applying the same updates
     again gives the same table.
     """
-    log = inputs.triaged(spark, tables_dir)
+    log = inputs.triaged(spark, tables_dir, columns=[*inputs.CALL_INPUT, "email"])
     settled = inputs.settled_calls(spark, tables_dir, log).where(
         (F.col("operation") == "update_email") & (F.col("out_status") == 200)
     ).select("request_id")
@@ -112,7 +113,7 @@ def merge_calls(spark: SparkSession, table_dir: str, settled: DataFrame) -> Data
 def call_log_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the call log current as replies land: load the calls before any reply, then with the replies, twice."""
     table = run_dir(spark, "call_log_table")
-    log = inputs.triaged(spark, tables_dir)
+    log = inputs.triaged(spark, tables_dir, columns=inputs.CALL_INPUT)
     calls = inputs.call_table(log, inputs.queries_log(spark, tables_dir), inputs.checks_log(spark, tables_dir))
     replies = inputs.replies(spark, tables_dir)
     merge_calls(spark, table, settle_calls(calls, replies.limit(0)))

@@ -51,7 +51,7 @@ def settled_stream(spark: SparkSession, tables_dir: str, max_lag: str = DEFAULT_
 
 def unanswered_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls with no reply in the whole reply log, settled as failed calls ("no reply")."""
-    log = inputs.triaged(spark, tables_dir)
+    log = inputs.triaged(spark, tables_dir, columns=inputs.CALL_INPUT)
     calls = inputs.call_table(log, inputs.queries_log(spark, tables_dir), inputs.checks_log(spark, tables_dir))
     replies = inputs.replies(spark, tables_dir)
     missing = calls.join(replies.select("request_id"), "request_id", "left_anti")
