@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from intakeflow.operators.reconcile import call_requests, settle_calls
 from intakeflow.operators.triage import materialize, triage_applications
 from intakeflow.session import configure
-from intakeflow.sources.tables import read_requests, read_table
+from intakeflow.sources.tables import distinct_by_request, read_requests, read_table
 
 
 def intake(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,6 +16,17 @@ def intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_requests(spark, tables_dir, "intake_requests")
 
 
+def raw_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The intake log as stored, repeated deliveries included.
+
+    Copies of a delivery are identical, so any per-row result is the same for
+    each copy: jobs compute on the raw rows and remove copies afterwards, and
+    only their narrow results cross the network, never the bodies.
+    """
+    configure(spark)
+    return read_table(spark, tables_dir, "intake_requests")
+
+
 # Triaged columns a call needs.
 CALL_INPUT = ["request_id", "operation", "received_at", "stage", "nino"]
 
@@ -23,11 +34,14 @@ CALL_INPUT = ["request_id", "operation", "received_at", "stage", "nino"]
 def triaged(spark: SparkSession, tables_dir: str, validate: bool = True, columns: list[str] | None = None) -> DataFrame:
     """The intake log triaged once and stored, one row per request_id.
 
-    ``columns`` names the triaged columns the caller reads; only those are
-    stored, so the raw bodies are not written again unless asked for.
+    ``columns`` names the triaged columns the caller reads (request_id is
+    always kept); only those are shuffled and stored, so raw bodies cross the
+    network only when asked for.
     """
-    log = triage_applications(intake(spark, tables_dir), validate=validate)
-    return materialize(log.select(*columns) if columns else log)
+    log = triage_applications(raw_intake(spark, tables_dir), validate=validate)
+    if columns:
+        log = log.select(*dict.fromkeys(["request_id", *columns]))
+    return materialize(distinct_by_request(log))
 
 
 def replies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from intakeflow.operators.validate import check_birth_dates as birth_date_checks
 from intakeflow.operators.validate import utc_date
 from intakeflow.operators.validate import validate_contract as contract_checks
 from intakeflow.plans import inputs
+from intakeflow.sources.tables import distinct_by_request
 from intakeflow.schemas import APPLICATION_COLUMNS, CONTACT_FIELDS, BANK_FIELDS, ROOT_FIELDS
 from intakeflow.session import run_dir
 
@@ -27,8 +28,8 @@ TRIAGE_COLUMNS = ["request_id", "operation", "stage", "error_message", "error_de
 
 def ingest_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode every distinct intake request body into raw application columns with an error label."""
-    decoded = decode(inputs.intake(spark, tables_dir))
-    return decoded.select("request_id", "error", *APPLICATION_COLUMNS)
+    decoded = decode(inputs.raw_intake(spark, tables_dir))
+    return distinct_by_request(decoded.select("request_id", "error", *APPLICATION_COLUMNS))
 
 
 def normalize_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,12 +46,13 @@ def normalize_bank_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every contract rule each raw JSON body breaks, as sorted path:keyword items."""
-    return contract_checks(inputs.intake(spark, tables_dir)).select("request_id", "valid", "violations")
+    checked = contract_checks(inputs.raw_intake(spark, tables_dir))
+    return distinct_by_request(checked.select("request_id", "valid", "violations"))
 
 
 def check_birth_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first birth-date problem of each JSON object body, judged on the UTC day of receipt."""
-    return birth_date_checks(inputs.intake(spark, tables_dir)).select("request_id", "dob_check")
+    return distinct_by_request(birth_date_checks(inputs.raw_intake(spark, tables_dir)).select("request_id", "dob_check"))
 
 
 def _write_triage(log: DataFrame, out: str) -> DataFrame:
@@ -160,14 +162,14 @@ def _nonempty(name: str) -> Column:
 
 def contract_violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per violated contract item."""
-    checked = contract_checks(inputs.intake(spark, tables_dir))
+    checked = distinct_by_request(contract_checks(inputs.raw_intake(spark, tables_dir)).select("request_id", "violation_items"))
     items = checked.select("request_id", F.explode(_nonempty("violation_items")).alias("item"))
     return items.groupBy("item").agg(F.count_distinct("request_id").alias("requests"))
 
 
 def decode_error_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per failing field path and kind among bodies of the wrong shape."""
-    decoded = decode(inputs.intake(spark, tables_dir)).select("request_id", "decode_failures")
+    decoded = distinct_by_request(decode(inputs.raw_intake(spark, tables_dir)).select("request_id", "decode_failures"))
     # Bodies of the wrong shape are exactly those with failures listed.
     failures = decoded.select("request_id", F.explode(_nonempty("decode_failures")).alias("f"))
     return failures.groupBy(F.col("f.path").alias("path"), F.col("f.kind").alias("kind")).agg(
@@ -179,7 +181,7 @@ def extra_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per object and unknown key."""
     from intakeflow.functions.json import json_type, parse_json_exact
 
-    log = inputs.intake(spark, tables_dir).select("request_id", parse_json_exact(F.col("body")).alias("_doc"))
+    log = inputs.raw_intake(spark, tables_dir).select("request_id", parse_json_exact(F.col("body")).alias("_doc"))
     docs = log.where(json_type(F.col("_doc")) == "object")
     groups = [("$", "$", [f.json_name for f in ROOT_FIELDS]), ("contactDetails", "$.contactDetails", [f.json_name for f in CONTACT_FIELDS]), ("nbaDetails", "$.nbaDetails", [f.json_name for f in BANK_FIELDS])]
     parts = []
