@@ -95,3 +95,66 @@ def test_slowest_calls_against_one_window(spark, small_tables):
     want = sorted((r.operation, r.rank, r.request_id, r.elapsed_ns) for r in direct.collect())
     got = sorted((r.operation, r.rank, r.request_id, r.elapsed_ns) for r in calls.slowest_calls(spark, small_tables).collect())
     assert got == want
+
+
+def _key(nino):
+    return None if nino is None else re.sub(r"[ \t\n\x0b\f\r]", "", nino).upper()
+
+
+@pytest.fixture(scope="module")
+def python_intake(spark, small_tables):
+    """Per distinct intake request: operation, received_at, stage, cleaned NINO and raw email, in plain Python."""
+    out = {}
+    for r in read_requests(spark, small_tables, "intake_requests").collect():
+        stage, nino = bf.triage(r.body, _utc_day(r.received_at))
+        email = None
+        if stage not in ("no_json", "decode"):
+            doc, _ = bf.parse(r.body)
+            _, fields = bf.decode(doc)
+            nino = bf.normalise(fields)["nino"]
+            email = fields.get("contactDetails.email")
+        out[r.request_id] = (r.operation, r.received_at, stage, nino, email)
+    return out
+
+
+def test_apply_email_updates(spark, small_tables, python_intake):
+    from intakeflow.plans import merges
+
+    replies = {r.request_id: r.status for r in read_requests(spark, small_tables, "replies").collect()}
+    latest = {}
+    for rid, (op, received, stage, nino, email) in python_intake.items():
+        if op == "update_email" and stage == "accepted" and replies.get(rid) == 200 and email is not None:
+            if nino not in latest or (received, rid) > latest[nino][0]:
+                latest[nino] = ((received, rid), email, rid)
+    accounts = inputs.extract(spark, small_tables, "accounts").collect()
+    want = {}
+    for a in accounts:
+        if a.nino in latest:
+            want[a.nino] = (latest[a.nino][1], True, latest[a.nino][2])
+        else:
+            want[a.nino] = (a.email, False, None)
+    got = {r.nino: (r.email, r.updated, r.source_request_id) for r in merges.apply_email_updates(spark, small_tables).collect()}
+    assert got == want
+
+
+def test_application_funnel(spark, small_tables, python_intake):
+    replies = {r.request_id: (r.status, r.body, r.exception) for r in read_requests(spark, small_tables, "replies").collect()}
+    checked = {_key(r.nino) for r in read_requests(spark, small_tables, "claimant_checks").collect()}
+    applied, accepted, account = set(), set(), set()
+    for rid, (op, _, stage, nino, _) in python_intake.items():
+        if op != "create_account" or stage in ("no_json", "decode"):
+            continue
+        applied.add(_key(nino))
+        if stage == "accepted":
+            accepted.add(_key(nino))
+            status, _, _ = bf.settle("create_account", replies.get(rid))
+            if status in (201, 409):
+                account.add(_key(nino))
+    steps = [("checked", checked), ("applied", applied), ("accepted", accepted), ("account", account)]
+    want = {}
+    prior = None
+    for name, people in steps:
+        prior = people if prior is None else prior & people
+        want[name] = (len(people), len(prior))
+    got = {r.step: (r.people, r.people_all_prior) for r in calls.application_funnel(spark, small_tables).collect()}
+    assert got == want
