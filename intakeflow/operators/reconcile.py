@@ -234,3 +234,23 @@ CALL_LOG_COLUMNS = ["request_id", "operation", "received_at", "out_status", "cou
 def call_log(settled: DataFrame) -> DataFrame:
     """The call log: one row per settled call with its caller status, error counter, alert and timing."""
     return settled.select(*CALL_LOG_COLUMNS)
+
+
+def reconcile_creations(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Settle accepted create-account requests against the provider's replies."""
+    return settle_calls(call_requests(requests, "create_account"), replies)
+
+
+def reconcile_email_updates(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Settle accepted email changes against the provider's replies."""
+    return settle_calls(call_requests(requests, "update_email"), replies)
+
+
+def reconcile_account_queries(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Settle account queries against the provider's replies."""
+    return settle_calls(call_requests(requests, "query_account"), replies)
+
+
+def reconcile_claimant_checks(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Settle claimant checks against the agency's replies."""
+    return settle_calls(call_requests(requests, "claimant_check"), replies)
