@@ -30,48 +30,41 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, fractions: dic
     per (group, value) with map-side combining, placed in order-preserving
     buckets whose running totals come from a small per-bucket table, and each
     target rank is looked up inside its bucket.  Returns one row per group
-    with a DOUBLE column per entry of ``fractions``.
+    with a DOUBLE column per entry of ``fractions``.  Group keys may be null;
+    the groups are carried as one struct, which matches null with null.
     """
     v = F.col(value)
-    counts = df.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    counts = counts.withColumn("_b", _value_bucket(v))
-    per_bucket = counts.groupBy(*keys, "_b").agg(F.sum("_n").alias("_bn"))
-    group = Window.partitionBy(*keys)
+    grouped = df.where(v.isNotNull()).select(F.struct(*keys).alias("_g"), v.alias("_v"))
+    counts = grouped.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_b", _value_bucket(F.col("_v")))
+    per_bucket = counts.groupBy("_g", "_b").agg(F.sum("_n").alias("_bn"))
+    group = Window.partitionBy("_g")
     ordered = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_bucket = per_bucket.withColumns(
         {"_start": F.sum("_bn").over(ordered) - F.col("_bn"), "_total": F.sum("_bn").over(group)}
     )
-    targets = []
-    for name, f in fractions.items():
-        pos = F.lit(float(f)) * (F.col("_total") - F.lit(1))
-        targets.append(
-            per_bucket.select(
-                *keys, "_b", "_start", "_bn", "_total",
-                F.lit(name).alias("_name"),
-                pos.alias("_pos"),
-            )
-        )
+    targets = [
+        per_bucket.select("_g", "_b", "_start", "_bn", F.lit(name).alias("_name"), (F.lit(float(f)) * (F.col("_total") - F.lit(1))).alias("_pos"))
+        for name, f in fractions.items()
+    ]
     wanted = targets[0]
     for t in targets[1:]:
         wanted = wanted.unionByName(t)
     wanted = wanted.withColumns({"_lo": F.floor("_pos").cast("long"), "_hi": F.ceil("_pos").cast("long")})
-    lo_side = wanted.where((F.col("_lo") >= F.col("_start")) & (F.col("_lo") < F.col("_start") + F.col("_bn")))
-    hi_side = wanted.where((F.col("_hi") >= F.col("_start")) & (F.col("_hi") < F.col("_start") + F.col("_bn")))
-    in_bucket = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_bucket = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counts.withColumn("_upto", F.sum("_n").over(in_bucket))
 
-    def pick(side: DataFrame, rank: str, alias: str) -> DataFrame:
-        joined = ranked.join(side.select(*keys, "_b", "_start", "_name", "_pos", rank), [*keys, "_b"])
+    def pick(rank: str, alias: str) -> DataFrame:
+        side = wanted.where((F.col(rank) >= F.col("_start")) & (F.col(rank) < F.col("_start") + F.col("_bn")))
+        joined = ranked.join(side.select("_g", "_b", "_start", "_name", "_pos", rank), ["_g", "_b"])
         first_rank = F.col("_start") + F.col("_upto") - F.col("_n")
         hit = (F.col(rank) >= first_rank) & (F.col(rank) < first_rank + F.col("_n"))
-        return joined.where(hit).select(*keys, "_name", "_pos", F.col(value).cast("double").alias(alias))
+        return joined.where(hit).select("_g", "_name", "_pos", F.col("_v").cast("double").alias(alias))
 
-    both = pick(lo_side, "_lo", "_v_lo").join(pick(hi_side, "_hi", "_v_hi").drop("_pos"), [*keys, "_name"])
-    result = both.withColumn(
-        "_p", F.col("_v_lo") + (F.col("_v_hi") - F.col("_v_lo")) * (F.col("_pos") - F.floor("_pos"))
-    )
-    pivoted = result.groupBy(*keys).agg(*[F.max(F.when(F.col("_name") == n, F.col("_p"))).alias(n) for n in fractions])
-    return pivoted
+    both = pick("_lo", "_v_lo").join(pick("_hi", "_v_hi").drop("_pos"), ["_g", "_name"])
+    result = both.withColumn("_p", F.col("_v_lo") + (F.col("_v_hi") - F.col("_v_lo")) * (F.col("_pos") - F.floor("_pos")))
+    pivoted = result.groupBy("_g").agg(*[F.max(F.when(F.col("_name") == n, F.col("_p"))).alias(n) for n in fractions])
+    return pivoted.select(*[F.col(f"_g.{k}").alias(k) for k in keys], *fractions)
 
 
 def call_metrics(calls: DataFrame, by: tuple[str, ...] = ("operation",)) -> DataFrame:

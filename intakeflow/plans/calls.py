@@ -443,3 +443,18 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.groupBy("table_name", "day").agg(_count().alias("late_requests"), F.max("lag").alias("max_lag_seconds"))
+
+
+def reply_latency_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact p50 / p95 / p99 round-trip time per operation and reply status (null for failed calls).
+
+    Tells slow failures from slow successes: a timeout shows as a failed call
+    with a long elapsed time, a slow provider as long 200s.
+    """
+    timed = inputs.settled_calls(spark, tables_dir).where(F.col("elapsed_ns").isNotNull())
+    keyed = timed.select("operation", F.col("reply_status").alias("status"), "elapsed_ns")
+    counts = keyed.groupBy("operation", "status").agg(_count().alias("calls"))
+    pct = metrics.exact_percentiles(keyed, ["operation", "status"], "elapsed_ns", {"p50_ns": 0.5, "p95_ns": 0.95, "p99_ns": 0.99})
+    return counts.join(pct, counts["operation"].eqNullSafe(pct["operation"]) & counts["status"].eqNullSafe(pct["status"]), "left").select(
+        counts["operation"], counts["status"], "calls", "p50_ns", "p95_ns", "p99_ns"
+    )

@@ -206,3 +206,23 @@ def redact_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     masked.write.mode("error").parquet(out)
     return spark.read.parquet(out)
 
+
+
+def intake_payload_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request body sizes in bytes per operation and triage stage: count, min, exact median and p95, max.
+
+    Shows which stages oversized or empty bodies end in, and sizes partitions
+    for the decoding stage.
+    """
+    from intakeflow.operators.metrics import exact_percentiles
+
+    log = inputs.triaged(spark, tables_dir, columns=["operation", "stage", "body"])
+    sized = log.select("operation", "stage", F.octet_length("body").cast("long").alias("bytes"))
+    base = sized.groupBy("operation", "stage").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count("bytes").alias("with_body"),
+        F.min("bytes").alias("min_bytes"),
+        F.max("bytes").alias("max_bytes"),
+    )
+    pct = exact_percentiles(sized, ["operation", "stage"], "bytes", {"p50_bytes": 0.5, "p95_bytes": 0.95})
+    return base.join(pct, ["operation", "stage"], "left")

@@ -127,3 +127,9 @@ def test_approx_percentiles_rank_error(spark):
     n = 10000
     for f, got in ((0.5, row.p50_ns), (0.95, row.p95_ns), (0.99, row.p99_ns)):
         assert (f - 0.01) * n <= got <= (f + 0.01) * n + 1
+
+
+def test_exact_percentiles_with_null_group_keys(spark):
+    df = spark.createDataFrame([(None, 1), (None, 3), ("x", 10)], "g string, v bigint")
+    got = {r.g: r.p50 for r in exact_percentiles(df, ["g"], "v", {"p50": 0.5}).collect()}
+    assert got == {None: 2.0, "x": 10.0}
