@@ -61,11 +61,13 @@ def account_register_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     summarised by NINO.
     """
     ledger_dir = run_dir(spark, "creation_ledger")
+    register_dir = run_dir(spark, "account_register")
     calls = inputs.settled_calls(spark, tables_dir).where(F.col("operation") == "create_account")
     rows = calls.select("request_id", "nino", "received_at", "outcome", "account_number")
     for _ in range(2):
         ledger = commit(upsert(read_current(spark, ledger_dir, LEDGER_SCHEMA), rows, ["request_id"]), ledger_dir)
-    return register_from_ledger(ledger)
+        register = commit(register_from_ledger(ledger), register_dir)
+    return register
 
 
 def apply_email_updates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -147,13 +147,15 @@ def latest_version(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def _running(spark: SparkSession, tables_dir: str, name: str, summarise, keys: list[str], merge: list) -> DataFrame:
+    """Run the running totals over the whole input, fold in the calls left unanswered, and publish the table."""
     out = run_dir(spark, name)
     query = start_running_totals(settled_stream(spark, tables_dir), f"{out}/state", f"{out}/checkpoint", summarise, keys, merge)
     query.awaitTermination()
     streamed = latest_version(spark, f"{out}/state") if is_directory(spark, f"{out}/state") else None
     drained = summarise(unanswered_calls(spark, tables_dir))
     combined = drained if streamed is None else streamed.unionByName(drained)
-    return combined.groupBy(*keys).agg(*merge)
+    combined.groupBy(*keys).agg(*merge).write.mode("error").parquet(f"{out}/published")
+    return spark.read.parquet(f"{out}/published")
 
 
 def stream_call_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
