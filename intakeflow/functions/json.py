@@ -46,11 +46,6 @@ def json_type(value: Column) -> Column:
     return F.lower(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))
 
 
-def path_value(doc: Column, path: str) -> Column:
-    """The value at a dotted ``path`` of a JSON document as a VARIANT, null when absent."""
-    return F.try_variant_get(doc, f"$.{path}", "variant")
-
-
 def json_type_sql(value_sql: str) -> str:
     """SQL text of :func:`json_type`."""
     return f"lower(regexp_extract(schema_of_variant({value_sql}), '^[A-Z]+', 0))"
@@ -61,17 +56,6 @@ def path_column(prefix: str, path: str) -> str:
     return f"{prefix}{path.replace('.', '__')}"
 
 
-def field(value: Column, name: str) -> Column:
-    """The member ``name`` of a JSON object as a VARIANT, null when absent or not an object."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
-
-
-def string_member(value: Column, name: str) -> Column:
-    """The member ``name`` as text when it is a JSON string, else null."""
-    member = field(value, name)
-    return F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get(member, "$", "string"))
-
-
 def object_keys(value: Column) -> Column:
     """Keys of a JSON object as an array of strings."""
     return F.map_keys(F.try_variant_get(value, "$", "map<string,variant>"))
