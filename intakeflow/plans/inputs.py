@@ -11,6 +11,20 @@ from intakeflow.session import configure
 from intakeflow.sources.tables import distinct_by_request, read_requests, read_table
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` when it has fewer input splits than the cluster has cores.
+
+    A large log arrives in many file splits and is left as it is; a few large
+    files would otherwise leave most cores idle during the costly row-wise
+    steps.  Partitioning by ``key`` lets the later removal of repeated
+    deliveries reuse it instead of shuffling again.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     return read_requests(spark, tables_dir, "intake_requests")
@@ -24,7 +38,7 @@ def raw_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     only their narrow results cross the network, never the bodies.
     """
     configure(spark)
-    return read_table(spark, tables_dir, "intake_requests")
+    return spread(read_table(spark, tables_dir, "intake_requests"), "request_id")
 
 
 # Triaged columns a call needs.
