@@ -16,7 +16,7 @@ from intakeflow.plans import inputs
 from intakeflow.session import configure, run_dir
 from intakeflow.sources.tables import is_directory
 from intakeflow.streaming.intake import DEFAULT_MAX_LAG, triaged_stream
-from intakeflow.streaming.sources import distinct_deliveries, read_stream
+from intakeflow.streaming.sources import distinct_deliveries, read_stream, state_partitions
 
 
 def call_stream(spark: SparkSession, tables_dir: str, max_lag: str = DEFAULT_MAX_LAG) -> DataFrame:
@@ -79,7 +79,9 @@ def start_call_log(settled: DataFrame, out_dir: str, checkpoint_dir: str) -> Str
 def stream_reply_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Settle calls as requests and replies stream in, then settle the unanswered ones; return the call log."""
     out = run_dir(spark, "stream_reply_reconcile")
-    start_call_log(settled_stream(spark, tables_dir), f"{out}/calls", f"{out}/checkpoint").awaitTermination()
+    with state_partitions(spark):
+        query = start_call_log(settled_stream(spark, tables_dir), f"{out}/calls", f"{out}/checkpoint")
+    query.awaitTermination()
     unanswered_calls(spark, tables_dir).select(*CALL_LOG_COLUMNS).write.mode("overwrite").parquet(f"{out}/calls/batch_id=drained")
     return spark.read.parquet(f"{out}/calls").select(*CALL_LOG_COLUMNS)
 
@@ -149,7 +151,8 @@ def latest_version(spark: SparkSession, state_dir: str) -> DataFrame:
 def _running(spark: SparkSession, tables_dir: str, name: str, summarise, keys: list[str], merge: list) -> DataFrame:
     """Run the running totals over the whole input, fold in the calls left unanswered, and publish the table."""
     out = run_dir(spark, name)
-    query = start_running_totals(settled_stream(spark, tables_dir), f"{out}/state", f"{out}/checkpoint", summarise, keys, merge)
+    with state_partitions(spark):
+        query = start_running_totals(settled_stream(spark, tables_dir), f"{out}/state", f"{out}/checkpoint", summarise, keys, merge)
     query.awaitTermination()
     streamed = latest_version(spark, f"{out}/state") if is_directory(spark, f"{out}/state") else None
     drained = summarise(unanswered_calls(spark, tables_dir))

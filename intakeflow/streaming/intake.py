@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from intakeflow.operators.triage import triage_applications
 from intakeflow.session import configure, run_dir
-from intakeflow.streaming.sources import distinct_deliveries, read_stream
+from intakeflow.streaming.sources import distinct_deliveries, read_stream, state_partitions
 
 TRIAGE_COLUMNS = ["request_id", "operation", "stage", "error_message", "error_detail", "nino"]
 
@@ -61,7 +61,8 @@ def read_intake_output(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming intake over the whole log and return what it wrote."""
     out = run_dir(spark, "stream_intake")
-    query = start_intake(triaged_stream(spark, tables_dir), f"{out}/tables", f"{out}/checkpoint")
+    with state_partitions(spark):
+        query = start_intake(triaged_stream(spark, tables_dir), f"{out}/tables", f"{out}/checkpoint")
     query.awaitTermination()
     return read_intake_output(spark, f"{out}/tables")
 
@@ -85,6 +86,7 @@ def start_stage_counts(triaged: DataFrame, out_dir: str, checkpoint_dir: str, av
 def stream_triage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running stage counts over the whole intake log, read back from the published table."""
     out = run_dir(spark, "stream_triage_counts")
-    query = start_stage_counts(triaged_stream(spark, tables_dir), f"{out}/counts", f"{out}/checkpoint")
+    with state_partitions(spark):
+        query = start_stage_counts(triaged_stream(spark, tables_dir), f"{out}/counts", f"{out}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{out}/counts")

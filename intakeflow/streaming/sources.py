@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from intakeflow.schemas import TABLES
@@ -30,3 +32,24 @@ def distinct_deliveries(stream: DataFrame, max_lag: str, event_time: str = "rece
     they were received, so state stays bounded by the traffic of that window.
     """
     return stream.withWatermark(event_time, max_lag).dropDuplicates(["request_id", event_time])
+
+
+@contextmanager
+def state_partitions(spark: SparkSession):
+    """Start streaming queries with at most two state partitions per core.
+
+    A streaming query fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when it first starts and keeps it in its
+    checkpoint; adaptive execution does not coalesce them.  Capping the number
+    at twice the cluster's cores keeps small clusters from paying for hundreds
+    of idle state stores per micro-batch, and leaves a tuned large cluster's
+    setting as it is.  The session setting is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    wanted = min(int(before), 2 * spark.sparkContext.defaultParallelism)
+    spark.conf.set(key, str(wanted))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
