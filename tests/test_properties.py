@@ -36,3 +36,27 @@ def test_masking_is_idempotent(spark, values):
     once = df.select(mask_ninos(F.col("x")).alias("m"))
     twice = once.select(mask_ninos(F.col("m")).alias("m"))
     assert once.collect() == twice.collect()
+
+
+def _python_label(nanos: int) -> str:
+    units = [("ns", 1000), ("μs", 1000), ("ms", 1000), ("s", 60), ("m", 60), ("h", 24), ("d", 7)]
+    recorded = []
+    t = nanos
+    for unit, base in units:
+        if t < base:
+            recorded.append(f"{t}{unit}")
+            break
+        t, rest = divmod(t, base)
+        if rest:
+            recorded.append(f"{rest}{unit}")
+    return " ".join(reversed(recorded[-2:]))
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.integers(0, 10**6), st.integers(0, 10**12), st.integers(0, 2**62)), min_size=1, max_size=50))
+def test_duration_label_matches_python(spark, values):
+    from intakeflow.functions.durations import duration_label
+
+    df = spark.createDataFrame([(v,) for v in values], "n bigint")
+    got = [r[0] for r in df.select(duration_label(F.col("n"))).collect()]
+    assert got == [_python_label(v) for v in values]
