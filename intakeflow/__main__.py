@@ -1,6 +1,9 @@
 """Run one intake job or report from the command line and store its result.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m intakeflow <job> <tables_dir> <output_dir>
+    spark-submit --py-files intakeflow.zip --conf spark.checkpoint.dir=<shared folder> \
+        intakeflow/__main__.py <job> <tables_dir> <output_dir>
+
+or, on one machine, ``python -m intakeflow <job> <tables_dir> <output_dir>``.
 
 The result is written as Parquet to ``output_dir`` (which must not exist yet).
 ``python -m intakeflow --list`` prints the job names.
