@@ -104,10 +104,17 @@ def triage_applications(df: DataFrame, validate: bool = True, body_col: str = "b
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the cluster's checkpoint folder and continue from the stored rows.
+    """Store ``df`` as a Parquet table in a new folder under the shared work folder and read it back.
 
     Triage is the costly step that every writer and report reads; storing it
     once keeps it from being recomputed per consumer, survives the loss of an
-    executor, and stops the optimizer from pushing filters into the rules.
+    executor, cuts the lineage, and stops the optimizer from pushing filters
+    into the rules.  As Parquet, consumers read only their columns and push
+    filters such as the stage into the scan.
     """
-    return df.checkpoint(eager=True)
+    from intakeflow.session import run_dir
+
+    spark = df.sparkSession
+    folder = run_dir(spark, "stored")
+    df.write.mode("error").parquet(folder)
+    return spark.read.parquet(folder)
