@@ -134,45 +134,47 @@ def overlap(a: Column, b: Column) -> Column:
     return common / (F.size(a) + F.size(b) - common)
 
 
-def _linked(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Links between documents that share a bucket and are similar.
-
-    Each pass picks pivots in every bucket (one, then four, then sixteen ...)
-    and compares all members with them exactly.  Members near a pivot are
-    connected through it.  Similarity distance obeys the triangle inequality,
-    so a member near one pivot can drop out when no text outside that pivot's
-    circle is close enough to reach it.  The passes end when no bucket has two
-    members left; a bucket of copies of one text ends after the first.
+def _components(members: DataFrame, grams: DataFrame, similarity: float) -> DataFrame | None:
+    """The component of every document that is linked to another: ``node`` and ``component``; None without links.
+
+    Documents are linked when they share a bucket and are similar.  The first
+    pass compares every bucket's smallest document with the others, which joins
+    most copies of a text; the second does so with about 16 drawn documents.
+    The third compares the documents that are still outside the largest
+    component of their bucket with all that no chain of links joins to them.  So copies need few comparisons, and no link between components is
+    missed.
     """
-    radius = 1.0 - similarity
-    links, pivots = None, 1
+    links = found = None
+    step = 0
+    members = members.withColumn("own", F.col("doc"))
     while True:
-        sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("doc").alias("least")).where("size > 1")
-        drawn = F.pmod(F.xxhash64("doc", F.lit(pivots)), F.lit(1 << 30)) * F.col("size") < (pivots - 1) * (1 << 30)
-        members = store(members.join(sizes, "bucket").select("bucket", "doc", ((F.col("doc") == F.col("least")) | drawn).alias("pivot")), "buckets")
+        parts = members.groupBy("bucket", "own").agg(F.count(F.lit(1)).alias("size"), F.min("doc").alias("least"))
+        sizes = parts.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.min("least").alias("least"), F.sum("size").alias("size"), F.max_by("own", "size").alias("largest"))
+        drawn = F.pmod(F.xxhash64("doc"), F.lit(1 << 30)) * F.col("size") < 16 * (1 << 30)
+        chosen = [F.col("doc") == F.col("least"), drawn, F.col("own") != F.col("largest")][min(step, 2)]
+        members = store(members.join(sizes.where("parts > 1"), "bucket").select("bucket", "doc", "own", chosen.alias("pivot")), "buckets")
         if members.isEmpty():
-            return links
-        chosen = members.where("pivot").select("bucket", F.col("doc").alias("hub"))
-        near = members.join(chosen, "bucket").where("doc <> hub")
-        pairs = near.select(F.greatest("doc", "hub").alias("a"), F.least("doc", "hub").alias("b")).distinct()
-        sides = pairs.join(texts.select(F.col("doc").alias("a"), F.col("grams").alias("grams_a")), "a").join(
-            texts.select(F.col("doc").alias("b"), F.col("grams").alias("grams_b")), "b"
-        )
-        compared = store(sides.select("a", "b", (1.0 - overlap(F.col("grams_a"), F.col("grams_b"))).alias("apart")), "compared")
-        found = compared.where(F.col("apart") <= radius).select("a", "b")
-        links = found if links is None else links.union(found)
-        rest = near.where("not pivot").select("bucket", "doc", "hub")
-        rest = rest.withColumns({"a": F.greatest("doc", "hub"), "b": F.least("doc", "hub")}).join(compared, ["a", "b"])
-        outside = rest.where(F.col("apart") > radius).groupBy("bucket", "hub").agg(F.min("apart").alias("nearest"))
-        settled = (
-            rest.where(F.col("apart") <= radius)
-            .join(outside, ["bucket", "hub"], "left")
-            .where(F.col("nearest").isNull() | (F.col("nearest") > F.col("apart") + radius))
-            .select("bucket", "doc")
-            .distinct()
-        )
-        members = members.where("not pivot").select("bucket", "doc").join(settled, ["bucket", "doc"], "left_anti")
-        pivots *= 4
+            return found
+        hubs = members.where("pivot").select("bucket", F.col("doc").alias("hub"), F.col("own").alias("hub_own"))
+        of_hub = grams.select(F.col("doc").alias("hub"), F.col("grams").alias("hub_grams"))
+        similar = overlap(F.col("grams"), F.col("hub_grams")) >= similarity
+        if step == 0:
+            # One pair for most documents, the same in most of its buckets.
+            pairs = members.join(hubs, "bucket").where("own <> hub_own").select("doc", "hub").distinct()
+            linked = pairs.join(grams, "doc").join(of_hub, "hub").where(similar)
+        else:
+            # Few documents are left, with many pairs: the join compares them and puts out the links alone.
+            right = hubs.join(of_hub, "hub").withColumnRenamed("bucket", "hub_bucket")
+            met = (F.col("bucket") == F.col("hub_bucket")) & (F.col("own") != F.col("hub_own")) & similar
+            linked = members.join(grams, "doc").join(right, met)
+        new = store(linked.select(F.greatest("doc", "hub").alias("a"), F.least("doc", "hub").alias("b")).distinct(), "links")
+        members = members.where("not pivot").select("bucket", "doc", "own")
+        if not new.isEmpty():
+            links = new if links is None else links.union(new)
+            found = connected_components(links)
+            members = members.drop("own").join(found.withColumnsRenamed({"node": "doc", "component": "own"}), "doc", "left")
+            members = members.withColumn("own", F.coalesce("own", "doc"))
+        step += 1
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -197,12 +199,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     candidates = members.select(F.col("doc").alias("doc_id")).distinct()
     texts = docs.where("doc_id is not null").select("doc_id", "text").join(candidates, "doc_id", "left_semi")
     grams = store(texts.select(F.col("doc_id").alias("doc"), _multiset("text").alias("grams")), "grams")
-    links = _linked(members, grams, similarity)
+    groups = _components(members, grams, similarity)
     out = described.join(classes, ["digest_a", "digest_b"], "left")
     out = out.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("copy_of", "doc_id")).alias("copy_of"))
-    if links is None:
+    if groups is None:
         return out.select("doc_id", F.col("copy_of").alias("group_id"), "copy_of")
-    groups = connected_components(links)
     joined = out.join(groups, F.col("copy_of") == F.col("node"), "left")
     return joined.select("doc_id", F.coalesce("component", "copy_of").alias("group_id"), "copy_of")
 
