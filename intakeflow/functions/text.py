@@ -14,7 +14,7 @@ NINO_MASK = "<NINO>"
 PROBE_NINO = "XX999999X"
 
 # Java's String.trim strips every character up to U+0020 from both ends.
-_EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+_EDGE_CONTROL = "".join(map(chr, range(0x21)))
 # Runs of two or more of space, tab, LF, VT, FF, CR.
 _WHITE_RUN = r"[ \t\n\x0B\f\r]{2,}"
 
@@ -22,7 +22,7 @@ _WHITE_RUN = r"[ \t\n\x0B\f\r]{2,}"
 def clean(col: Column) -> Column:
     """Tabs, LF and CR become spaces, the ends are trimmed, white-space runs collapse to one space."""
     spaced = F.translate(col, "\t\n\r", "   ")
-    trimmed = F.regexp_replace(spaced, _EDGE_CONTROL, "")
+    trimmed = F.btrim(spaced, F.lit(_EDGE_CONTROL))
     return F.regexp_replace(trimmed, _WHITE_RUN, " ")
 
 

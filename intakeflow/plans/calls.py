@@ -58,7 +58,7 @@ def duration_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _settled(spark: SparkSession, tables_dir: str, operation: str) -> DataFrame:
-    return inputs.settled_calls(spark, tables_dir).where(F.col("operation") == operation)
+    return inputs.settled_operation(spark, tables_dir, operation)
 
 
 def reconcile_creations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,10 +101,10 @@ def call_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _intake_job(spark: SparkSession, tables_dir: str, operation: str, columns: list[str]) -> DataFrame:
     """Triage one intake operation, settle accepted requests and write submissions, quarantine and responses."""
     needed = [*inputs.CALL_INPUT, "error_message", "error_detail", *APPLICATION_COLUMNS]
-    log = inputs.triaged(spark, tables_dir, columns=list(dict.fromkeys(needed))).where(F.col("operation") == operation)
+    log = inputs.triaged(spark, tables_dir, columns=list(dict.fromkeys(needed)), operation=operation)
     settled = settle_calls(call_requests(log.where(F.col("stage") == "accepted")), inputs.replies(spark, tables_dir))
     out = run_dir(spark, operation)
-    with_payload(log.where(F.col("stage") == "accepted")).select("request_id", "payload_json").write.mode("error").json(f"{out}/submissions")
+    with_payload(log.where(F.col("stage") == "accepted")).select("payload_json").write.mode("error").text(f"{out}/submissions")
     rejected = log.where(F.col("stage") != "accepted")
     rejected.select("request_id", "operation", "received_at", "stage", "error_message", "error_detail").write.mode("error").partitionBy(
         "stage"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intakeflow.operators.reconcile import call_requests, settle_calls
@@ -45,14 +45,26 @@ def raw_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
 CALL_INPUT = ["request_id", "operation", "received_at", "stage", "nino"]
 
 
-def triaged(spark: SparkSession, tables_dir: str, validate: bool = True, columns: list[str] | None = None) -> DataFrame:
+def triaged(
+    spark: SparkSession,
+    tables_dir: str,
+    validate: bool = True,
+    columns: list[str] | None = None,
+    derived: dict[str, Column] | None = None,
+    operation: str | None = None,
+) -> DataFrame:
     """The intake log triaged once and stored, one row per request_id.
 
     ``columns`` names the triaged columns the caller reads (request_id is
     always kept); only those are shuffled and stored, so raw bodies cross the
-    network only when asked for.
+    network only when asked for.  ``derived`` adds columns worked out from the
+    triaged ones, so that what they summarise need not be stored.  With
+    ``operation`` only requests of that kind are read.
     """
-    log = triage_applications(raw_intake(spark, tables_dir), validate=validate)
+    raw = raw_intake(spark, tables_dir)
+    log = triage_applications(raw.where(F.col("operation") == operation) if operation else raw, validate=validate)
+    if derived:
+        log = log.withColumns(derived)
     if columns:
         log = log.select(*dict.fromkeys(["request_id", *columns]))
     return materialize(distinct_by_request(log))
@@ -88,6 +100,17 @@ def call_table(triaged_log: DataFrame, queries: DataFrame, checks: DataFrame) ->
     )
 
 
+def settled_operation(spark: SparkSession, tables_dir: str, operation: str) -> DataFrame:
+    """The calls of one operation settled against their replies, from the logs of that operation alone."""
+    if operation == "query_account":
+        calls = call_requests(queries_log(spark, tables_dir), operation)
+    elif operation == "claimant_check":
+        calls = call_requests(checks_log(spark, tables_dir), operation)
+    else:
+        calls = call_requests(triaged(spark, tables_dir, columns=CALL_INPUT, operation=operation).where(F.col("stage") == "accepted"))
+    return settle_calls(calls, replies(spark, tables_dir))
+
+
 def settled_calls(spark: SparkSession, tables_dir: str, triaged_log: DataFrame | None = None) -> DataFrame:
     """All calls settled against their replies, stored once for the reports that read them."""
     log = triaged_log if triaged_log is not None else triaged(spark, tables_dir, columns=CALL_INPUT)

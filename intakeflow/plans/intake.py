@@ -89,8 +89,10 @@ def export_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = inputs.triaged(spark, tables_dir, columns=["request_id", "stage", *APPLICATION_COLUMNS])
     records = with_payload(log.where(F.col("stage") == "accepted")).select("request_id", "payload_json")
     out = run_dir(spark, "submissions")
-    records.write.mode("error").json(out)
-    return spark.read.schema("request_id BIGINT, payload_json STRING").json(out)
+    records.write.mode("error").parquet(f"{out}/by_request")
+    records = spark.read.parquet(f"{out}/by_request")
+    records.select("payload_json").write.mode("error").text(f"{out}/records")
+    return records
 
 
 def export_claimant_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,6 +179,11 @@ def decode_error_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _keys_of(name: str, keys: Column) -> Column:
+    """Each key together with the object that holds it."""
+    return F.transform(keys, lambda key: F.struct(F.lit(name).alias("object"), key.alias("key")))
+
+
 def extra_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per object and unknown key."""
     from intakeflow.functions.json import json_type, parse_json_exact
@@ -187,8 +194,7 @@ def extra_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = []
     for name, path, known in groups:
         keys = F.map_keys(F.try_variant_get(F.col("_doc"), path, "map<string,variant>"))
-        extra = F.array_except(keys, F.array(*[F.lit(k) for k in known]))
-        parts.append(F.transform(extra, lambda k, n=name: F.struct(F.lit(n).alias("object"), k.alias("key"))))
+        parts.append(_keys_of(name, F.array_except(keys, F.array(*[F.lit(k) for k in known]))))
     exploded = docs.select("request_id", F.explode(F.concat(*[F.coalesce(p, F.array().cast("array<struct<object:string,key:string>>")) for p in parts])).alias("e"))
     return exploded.groupBy(F.col("e.object").alias("object"), F.col("e.key").alias("key")).agg(
         F.count_distinct("request_id").alias("requests")
@@ -197,11 +203,10 @@ def extra_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redact_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined requests with every NINO-shaped token in the raw body masked; written as a table."""
-    log = inputs.triaged(spark, tables_dir, columns=["request_id", "stage", "body"])
-    rejected = log.where(F.col("stage") != "accepted")
-    masked = rejected.select(
-        "request_id", "stage", mask_ninos(F.col("body")).alias("masked_body"), count_ninos(F.col("body")).alias("nino_tokens")
-    )
+    rejected_body = F.when(F.col("stage") != "accepted", F.col("body"))
+    derived = {"masked_body": mask_ninos(rejected_body), "nino_tokens": count_ninos(rejected_body)}
+    log = inputs.triaged(spark, tables_dir, columns=["request_id", "stage", *derived], derived=derived)
+    masked = log.where(F.col("stage") != "accepted").select("request_id", "stage", *derived)
     out = run_dir(spark, "quarantine_masked")
     masked.write.mode("error").parquet(out)
     return spark.read.parquet(out)
@@ -216,8 +221,8 @@ def intake_payload_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from intakeflow.operators.metrics import exact_percentiles
 
-    log = inputs.triaged(spark, tables_dir, columns=["operation", "stage", "body"])
-    sized = log.select("operation", "stage", F.octet_length("body").cast("long").alias("bytes"))
+    size = {"bytes": F.octet_length("body").cast("long")}
+    sized = inputs.triaged(spark, tables_dir, columns=["operation", "stage", "bytes"], derived=size)
     base = sized.groupBy("operation", "stage").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count("bytes").alias("with_body"),

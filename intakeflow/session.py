@@ -42,10 +42,7 @@ def work_dir(spark: SparkSession) -> str:
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        # No checkpoint folder configured: use one inside the warehouse, which a
-        # cluster keeps on shared storage, and let reliable checkpoints use it too.
-        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_intakeflow_checkpoints"
-        spark.sparkContext.setCheckpointDir(folder)
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share; jobs store their tables there.")
     return folder.rstrip("/")
 
 

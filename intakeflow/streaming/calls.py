@@ -15,11 +15,11 @@ from intakeflow.operators.reconcile import CALL_LOG_COLUMNS, call_requests, repl
 from intakeflow.plans import inputs
 from intakeflow.session import configure, run_dir
 from intakeflow.sources.tables import is_directory
-from intakeflow.streaming.intake import DEFAULT_MAX_LAG, triaged_stream
-from intakeflow.streaming.sources import distinct_deliveries, read_stream, state_partitions
+from intakeflow.streaming.intake import triaged_stream
+from intakeflow.streaming.sources import distinct_deliveries, read_stream
 
 
-def call_stream(spark: SparkSession, tables_dir: str, max_lag: str = DEFAULT_MAX_LAG) -> DataFrame:
+def call_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests of the three logs as one stream of calls, each request once.
 
     Intake requests are triaged on the way; a rejected one is no call and
@@ -27,10 +27,10 @@ def call_stream(spark: SparkSession, tables_dir: str, max_lag: str = DEFAULT_MAX
     to reach into the triage rules).
     """
     configure(spark)
-    intake = triaged_stream(spark, tables_dir, max_lag)
+    intake = triaged_stream(spark, tables_dir)
     intake = intake.withColumn("operation", F.when(F.col("stage") == "accepted", F.col("operation")))
-    queries = distinct_deliveries(read_stream(spark, tables_dir, "account_queries"), max_lag)
-    checks = distinct_deliveries(read_stream(spark, tables_dir, "claimant_checks"), max_lag)
+    queries = distinct_deliveries(read_stream(spark, tables_dir, "account_queries"))
+    checks = distinct_deliveries(read_stream(spark, tables_dir, "claimant_checks"))
     return (
         call_requests(intake)
         .unionByName(call_requests(queries, "query_account"))
@@ -38,14 +38,14 @@ def call_stream(spark: SparkSession, tables_dir: str, max_lag: str = DEFAULT_MAX
     )
 
 
-def settled_stream(spark: SparkSession, tables_dir: str, max_lag: str = DEFAULT_MAX_LAG) -> DataFrame:
+def settled_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls paired with their reply as soon as both have arrived, and settled.
 
     Replies carry no event time, so the join keeps unpaired requests and
     replies in its checkpointed state until their partner arrives.
     """
     replies = read_stream(spark, tables_dir, "replies").dropDuplicates(["request_id"])
-    joined = call_stream(spark, tables_dir, max_lag).join(reply_columns(replies), "request_id", "inner")
+    joined = call_stream(spark, tables_dir).join(reply_columns(replies), "request_id", "inner")
     return settle_joined(joined)
 
 
@@ -79,8 +79,7 @@ def start_call_log(settled: DataFrame, out_dir: str, checkpoint_dir: str) -> Str
 def stream_reply_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Settle calls as requests and replies stream in, then settle the unanswered ones; return the call log."""
     out = run_dir(spark, "stream_reply_reconcile")
-    with state_partitions(spark):
-        query = start_call_log(settled_stream(spark, tables_dir), f"{out}/calls", f"{out}/checkpoint")
+    query = start_call_log(settled_stream(spark, tables_dir), f"{out}/calls", f"{out}/checkpoint")
     query.awaitTermination()
     unanswered_calls(spark, tables_dir).select(*CALL_LOG_COLUMNS).write.mode("overwrite").parquet(f"{out}/calls/batch_id=drained")
     return spark.read.parquet(f"{out}/calls").select(*CALL_LOG_COLUMNS)
@@ -90,7 +89,9 @@ def _merge_versions(spark: SparkSession, state_dir: str, batch_id: int, fresh: D
     """Fold a batch's partial aggregates into the state table; version ``batch_id`` is rewritten on replay."""
     previous = f"{state_dir}/v={batch_id - 1}"
     combined = fresh
-    if batch_id > 0 and is_directory(spark, previous):
+    if batch_id > 0:
+        if not is_directory(spark, previous):
+            raise FileNotFoundError(f"{previous} is missing; without it the totals would start again from zero")
         combined = spark.read.parquet(previous).unionByName(fresh)
     combined.groupBy(*keys).agg(*merge).write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
 
@@ -151,8 +152,7 @@ def latest_version(spark: SparkSession, state_dir: str) -> DataFrame:
 def _running(spark: SparkSession, tables_dir: str, name: str, summarise, keys: list[str], merge: list) -> DataFrame:
     """Run the running totals over the whole input, fold in the calls left unanswered, and publish the table."""
     out = run_dir(spark, name)
-    with state_partitions(spark):
-        query = start_running_totals(settled_stream(spark, tables_dir), f"{out}/state", f"{out}/checkpoint", summarise, keys, merge)
+    query = start_running_totals(settled_stream(spark, tables_dir), f"{out}/state", f"{out}/checkpoint", summarise, keys, merge)
     query.awaitTermination()
     streamed = latest_version(spark, f"{out}/state") if is_directory(spark, f"{out}/state") else None
     drained = summarise(unanswered_calls(spark, tables_dir))

@@ -8,23 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from intakeflow.operators.triage import triage_applications
 from intakeflow.session import configure, run_dir
-from intakeflow.streaming.sources import distinct_deliveries, read_stream, state_partitions
+from intakeflow.streaming.sources import distinct_deliveries, read_stream
 
 TRIAGE_COLUMNS = ["request_id", "operation", "stage", "error_message", "error_detail", "nino"]
 
-# Rows reach the request logs at most four days after they were received;
-# the watermark keeps a margin on top of that.
-DEFAULT_MAX_LAG = "7 days"
 
-
-def triaged_stream(spark: SparkSession, tables_dir: str, max_lag: str = DEFAULT_MAX_LAG, files_per_batch: int = 1) -> DataFrame:
+def triaged_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The intake log as a stream of triaged requests, each request once.
 
     Birth dates are judged against the UTC date of ``received_at``, so a late
     row gets the same result as an on-time one.
     """
     configure(spark)
-    requests = distinct_deliveries(read_stream(spark, tables_dir, "intake_requests", files_per_batch), max_lag)
+    requests = distinct_deliveries(read_stream(spark, tables_dir, "intake_requests", files_per_batch))
     return triage_applications(requests)
 
 
@@ -61,8 +57,7 @@ def read_intake_output(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming intake over the whole log and return what it wrote."""
     out = run_dir(spark, "stream_intake")
-    with state_partitions(spark):
-        query = start_intake(triaged_stream(spark, tables_dir), f"{out}/tables", f"{out}/checkpoint")
+    query = start_intake(triaged_stream(spark, tables_dir), f"{out}/tables", f"{out}/checkpoint")
     query.awaitTermination()
     return read_intake_output(spark, f"{out}/tables")
 
@@ -86,7 +81,6 @@ def start_stage_counts(triaged: DataFrame, out_dir: str, checkpoint_dir: str, av
 def stream_triage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running stage counts over the whole intake log, read back from the published table."""
     out = run_dir(spark, "stream_triage_counts")
-    with state_partitions(spark):
-        query = start_stage_counts(triaged_stream(spark, tables_dir), f"{out}/counts", f"{out}/checkpoint")
+    query = start_stage_counts(triaged_stream(spark, tables_dir), f"{out}/counts", f"{out}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{out}/counts")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from intakeflow.schemas import TABLES
@@ -23,33 +21,11 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
-def distinct_deliveries(stream: DataFrame, max_lag: str, event_time: str = "received_at") -> DataFrame:
+def distinct_deliveries(stream: DataFrame) -> DataFrame:
     """Drop repeated deliveries of a request across micro-batches.
 
-    Copies of a delivery are identical, so they share ``request_id`` and the
-    event time.  The event-time watermark lets Spark forget a request once no
-    copy of it can still arrive: rows reach the log at most ``max_lag`` after
-    they were received, so state stays bounded by the traffic of that window.
-    """
-    return stream.withWatermark(event_time, max_lag).dropDuplicates(["request_id", event_time])
-
-
-@contextmanager
-def state_partitions(spark: SparkSession):
-    """Start streaming queries with at most two state partitions per core.
-
-    A streaming query fixes its number of state partitions from
-    ``spark.sql.shuffle.partitions`` when it first starts and keeps it in its
-    checkpoint; adaptive execution does not coalesce them.  Capping the number
-    at twice the cluster's cores keeps small clusters from paying for hundreds
-    of idle state stores per micro-batch, and leaves a tuned large cluster's
-    setting as it is.  The session setting is restored afterwards.
+    The state holds every request_id seen, and no watermark: a request counts
+    however late it arrives, for example when an older log is streamed after a
+    newer one.  Long-lived streams should keep it in the RocksDB state store.
     """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    wanted = min(int(before), 2 * spark.sparkContext.defaultParallelism)
-    spark.conf.set(key, str(wanted))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    return stream.dropDuplicates(["request_id"])
