@@ -39,7 +39,7 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n = len(words)
     gram = np.zeros(n, np.uint64)
     left = bounds[1:][text] - np.arange(n)  # words from here to the end of the text
-    for k in range(SHINGLE_WORDS):
+    for k in range(min(SHINGLE_WORDS, n)):
         gram[: n - k] = np.where(left[: n - k] > k, gram[: n - k] * np.uint64(0x100000001B3) + words[k:], gram[: n - k])
     keep = (left >= SHINGLE_WORDS) | (np.arange(n) == bounds[:-1][text])
     keys = np.sort((text[keep].astype(np.uint64) << np.uint64(52)) | (mix(gram[keep]) >> np.uint64(12)))
