@@ -19,18 +19,23 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Version numbers of ``table_dir`` whose write completed."""
+def _versions(spark: SparkSession, table_dir: str) -> dict[int, bool]:
+    """Version numbers in ``table_dir``, and whether the write of each completed."""
     root, fs = _fs(spark, table_dir)
     if not fs.exists(root):
-        return []
-    versions = []
+        return {}
+    versions = {}
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(name[2:]))
-    return sorted(versions)
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            versions[int(name[2:])] = fs.exists(marker)
+    return versions
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Version numbers of ``table_dir`` whose write completed."""
+    return sorted(v for v, complete in _versions(spark, table_dir).items() if complete)
 
 
 def read_current(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
@@ -42,12 +47,14 @@ def read_current(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
 
 
 def commit(df: DataFrame, table_dir: str) -> DataFrame:
-    """Write ``df`` as the next version of the table and return the stored rows."""
+    """Write ``df`` as the next version of the table and return the stored rows.
+
+    What a stopped load has left is passed over, not removed.
+    """
     spark = df.sparkSession
-    versions = committed_versions(spark, table_dir)
-    target = f"{table_dir}/v={(versions[-1] + 1) if versions else 0}"
-    df.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    target = f"{table_dir}/v={max(_versions(spark, table_dir), default=-1) + 1}"
+    df.write.mode("error").parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
 
 
 def upsert(current: DataFrame, incoming: DataFrame, key: list[str], priority: Column | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """Merge jobs: keep accepted applications, the account register, account emails and the call log current.
 
-Each job merges into a versioned table under the session's shared folder
-(see :mod:`intakeflow.operators.merge`) and returns the table's contents.
-The registered runs load the whole input and then load it again, which must
-leave the table unchanged.
+Each job loads its input once into a versioned table (see
+:mod:`intakeflow.operators.merge`) and returns the table's contents.  Name the
+table's folder as ``table_dir`` to go on with an existing table; without it a
+new one is made in the session's shared folder.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from intakeflow.operators.export import export_submissions
 from intakeflow.operators.merge import commit, read_current, upsert
-from intakeflow.operators.reconcile import CALL_LOG_COLUMNS, settle_calls
+from intakeflow.operators.reconcile import CALL_LOG_COLUMNS, call_requests, settle_calls
 from intakeflow.plans import inputs
-from intakeflow.schemas import APPLICATION_COLUMNS
+from intakeflow.schemas import APPLICATION_COLUMNS, TABLES
 from intakeflow.session import run_dir
+from intakeflow.sources.tables import distinct_by_request
 
 ACCEPTED_SCHEMA = "request_id BIGINT, operation STRING, received_at TIMESTAMP, nino STRING, payload_json STRING"
 
@@ -28,15 +29,13 @@ def merge_accepted(spark: SparkSession, table_dir: str, triaged_batch: DataFrame
     return commit(upsert(read_current(spark, table_dir, ACCEPTED_SCHEMA), rows, ["request_id"]), table_dir)
 
 
-def accepted_applications_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def accepted_applications_merge(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Upsert accepted applications by request id; a second load of the same rows changes nothing."""
-    table = run_dir(spark, "accepted_applications")
     log = inputs.triaged(spark, tables_dir, columns=["request_id", "operation", "received_at", "stage", *APPLICATION_COLUMNS])
-    merge_accepted(spark, table, log)
-    return merge_accepted(spark, table, log)
+    return merge_accepted(spark, table_dir or run_dir(spark, "accepted_applications"), log)
 
 
-LEDGER_SCHEMA = "request_id BIGINT, nino STRING, received_at TIMESTAMP, outcome STRING, account_number STRING"
+LEDGER_SCHEMA = "request_id BIGINT, nino STRING, received_at TIMESTAMP, outcome STRING, account_number STRING, elapsed_ns BIGINT"
 
 
 def register_from_ledger(ledger: DataFrame) -> DataFrame:
@@ -53,24 +52,27 @@ def register_from_ledger(ledger: DataFrame) -> DataFrame:
     )
 
 
-def account_register_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_creations(spark: SparkSession, ledger_dir: str, settled: DataFrame) -> DataFrame:
+    """Merge settled creations into the ledger; a call with a reply replaces the same call without one."""
+    return commit(upsert(read_current(spark, ledger_dir, LEDGER_SCHEMA), settled, ["request_id"], F.col("elapsed_ns").isNotNull()), ledger_dir)
+
+
+def account_register_merge(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge settled account creations into a register keyed by NINO; merging again changes nothing.
 
     Calls are first merged into a ledger keyed by request_id, so a call is
-    counted once however often it is merged; the register is the ledger
-    summarised by NINO.
+    counted once however often it is merged, and one merged before its reply
+    was there is replaced once it is; the register is the ledger summarised by
+    NINO.
     """
-    ledger_dir = run_dir(spark, "creation_ledger")
-    register_dir = run_dir(spark, "account_register")
-    calls = inputs.settled_calls(spark, tables_dir).where(F.col("operation") == "create_account")
-    rows = calls.select("request_id", "nino", "received_at", "outcome", "account_number")
-    for _ in range(2):
-        ledger = commit(upsert(read_current(spark, ledger_dir, LEDGER_SCHEMA), rows, ["request_id"]), ledger_dir)
-        register = commit(register_from_ledger(ledger), register_dir)
-    return register
+    table = table_dir or run_dir(spark, "account_register")
+    calls = inputs.settled_operation(spark, tables_dir, "create_account")
+    rows = calls.select("request_id", "nino", "received_at", "outcome", "account_number", "elapsed_ns")
+    ledger = merge_creations(spark, f"{table}/ledger", rows)
+    return commit(register_from_ledger(ledger), f"{table}/register")
 
 
-def apply_email_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def apply_email_updates(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """The account extract with each account's email replaced by its latest successful update.
 
     An update applies when it was accepted, got a 200 reply, carries an email
@@ -94,9 +96,7 @@ def apply_email_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("_u").isNotNull().alias("updated"),
         F.col("_u.request_id").alias("source_request_id"),
     )
-    table = run_dir(spark, "accounts_with_emails")
-    commit(merged, table)
-    return commit(merged, table)
+    return commit(merged, table_dir or run_dir(spark, "accounts_with_emails"))
 
 
 CALL_SCHEMA = (
@@ -105,19 +105,29 @@ CALL_SCHEMA = (
 )
 
 
-def merge_calls(spark: SparkSession, table_dir: str, settled: DataFrame) -> DataFrame:
-    """Merge settled calls: new calls are inserted, a call settled without reply is replaced once one exists."""
-    rows = settled.select(*CALL_LOG_COLUMNS)
-    merged = upsert(read_current(spark, table_dir, CALL_SCHEMA), rows, ["request_id"], F.col("elapsed_ns").isNotNull())
-    return commit(merged, table_dir)
+def merge_calls(spark: SparkSession, table_dir: str, calls: DataFrame, replies: DataFrame) -> DataFrame:
+    """Load calls and replies into the call log, whichever of a pair comes first, and return the log.
 
-
-def call_log_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep the call log current as replies land: load the calls before any reply, then with the replies, twice."""
-    table = run_dir(spark, "call_log_table")
+    A call without a reply is in the log as "no reply" and is settled again
+    when its reply is loaded; a reply without a call waits in a table of its
+    own.  A call settled from a reply is left as it is.  The log is written
+    before the waiting replies, so a load that stopped between them can be run
+    again.
+    """
+    log = read_current(spark, f"{table_dir}/calls", CALL_SCHEMA)
+    waiting = read_current(spark, f"{table_dir}/waiting_replies", TABLES["replies"])
+    answered = log.where(F.col("elapsed_ns").isNotNull()).select("request_id")
+    known = call_requests(log.where(F.col("elapsed_ns").isNull()))
+    open_calls = distinct_by_request(known.unionByName(calls)).join(answered, "request_id", "left_anti")
+    open_replies = distinct_by_request(waiting.unionByName(replies.select(*waiting.columns))).join(answered, "request_id", "left_anti")
+    settled = settle_calls(open_calls, open_replies).select(*CALL_LOG_COLUMNS)
+    merged = commit(upsert(log, settled, ["request_id"], F.col("elapsed_ns").isNotNull()), f"{table_dir}/calls")
+    commit(open_replies.join(merged.select("request_id"), "request_id", "left_anti"), f"{table_dir}/waiting_replies")
+    return merged
+
+
+def call_log_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Keep the call log current as replies land, in the load of their call or in any other."""
     log = inputs.triaged(spark, tables_dir, columns=inputs.CALL_INPUT)
     calls = inputs.call_table(log, inputs.queries_log(spark, tables_dir), inputs.checks_log(spark, tables_dir))
-    replies = inputs.replies(spark, tables_dir)
-    merge_calls(spark, table, settle_calls(calls, replies.limit(0)))
-    merge_calls(spark, table, settle_calls(calls, replies))
-    return merge_calls(spark, table, settle_calls(calls, replies))
+    return merge_calls(spark, table_dir or run_dir(spark, "call_log_table"), calls, inputs.replies(spark, tables_dir))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from intakeflow.operators.merge import commit, committed_versions, read_current, upsert
-from intakeflow.plans import calls, merges
+from intakeflow.plans import calls, inputs, merges
 
 SCHEMA = "id bigint, value string, has_reply boolean"
 
@@ -31,7 +32,7 @@ def test_stopped_load_is_ignored_and_rerun_is_a_no_op(spark):
     assert committed_versions(spark, table) == [0]
     again = commit(upsert(read_current(spark, table, SCHEMA), rows, ["id"]), table)
     assert sorted(again.collect()) == sorted(rows.collect())
-    assert committed_versions(spark, table) == [0, 1]
+    assert committed_versions(spark, table) == [0, 2]
 
 
 def test_call_log_upsert_equals_call_log(spark, data_dir):
@@ -39,3 +40,32 @@ def test_call_log_upsert_equals_call_log(spark, data_dir):
     upserted = sorted(tuple(r) for r in merges.call_log_upsert(spark, tables).collect())
     direct = sorted(tuple(r) for r in calls.call_log_job(spark, tables).collect())
     assert upserted == direct
+
+
+def test_calls_and_replies_of_different_loads_are_paired(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/calls"
+    log = inputs.triaged(spark, tables, columns=inputs.CALL_INPUT)
+    loaded = inputs.call_table(log, inputs.queries_log(spark, tables), inputs.checks_log(spark, tables))
+    replies = inputs.replies(spark, tables)
+    early = F.col("request_id") % 2 == 0
+    # Half of the calls come a load before their replies, the others a load after them.
+    merges.merge_calls(spark, table, loaded.where(early), replies.where(~early))
+    merges.merge_calls(spark, table, loaded.where(~early), replies.where(early))
+    merged = sorted(tuple(r) for r in merges.merge_calls(spark, table, loaded, replies).collect())
+    assert merged == sorted(tuple(r) for r in calls.call_log_job(spark, tables).collect())
+
+
+def test_a_creation_merged_before_its_reply_is_replaced(spark):
+    ledger = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ledger"
+    row = "1L request_id, 'n' nino, timestamp'2024-01-01' received_at"
+    merges.merge_creations(spark, ledger, spark.sql(f"select {row}, 'failed' outcome, null account_number, null elapsed_ns"))
+    merged = merges.merge_creations(spark, ledger, spark.sql(f"select {row}, 'created' outcome, '7' account_number, 5L elapsed_ns"))
+    assert [(r.nino, r.account_number, r.created, r.existed) for r in merges.register_from_ledger(merged).collect()] == [("n", "7", 1, 0)]
+
+
+@pytest.mark.parametrize("job", [merges.accepted_applications_merge, merges.account_register_merge, merges.apply_email_updates])
+def test_a_second_load_into_the_same_table_changes_nothing(spark, data_dir, job):
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    first = sorted(map(str, job(spark, f"{data_dir}/sf0.001", table).collect()))
+    assert first and first == sorted(map(str, job(spark, f"{data_dir}/sf0.001", table).collect()))
