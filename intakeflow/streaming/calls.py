@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from intakeflow.operators.merge import commit
 from intakeflow.operators.reconcile import CALL_LOG_COLUMNS, call_requests, reply_columns, settle_calls, settle_joined
 from intakeflow.plans import inputs
 from intakeflow.session import configure, run_dir
@@ -76,13 +77,20 @@ def start_call_log(settled: DataFrame, out_dir: str, checkpoint_dir: str) -> Str
     return settled.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
 
 
-def stream_reply_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Settle calls as requests and replies stream in, then settle the unanswered ones; return the call log."""
-    out = run_dir(spark, "stream_reply_reconcile")
+def stream_reply_reconcile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Settle calls as requests and replies stream in; return them and, as "no reply", those still unanswered.
+
+    ``out_dir`` names the folder of an earlier run to go on with.  Unanswered
+    calls are kept apart, a new version in each run, so a call whose reply
+    comes later is in the log once.
+    """
+    out = out_dir or run_dir(spark, "stream_reply_reconcile")
     query = start_call_log(settled_stream(spark, tables_dir), f"{out}/calls", f"{out}/checkpoint")
     query.awaitTermination()
-    unanswered_calls(spark, tables_dir).select(*CALL_LOG_COLUMNS).write.mode("overwrite").parquet(f"{out}/calls/batch_id=drained")
-    return spark.read.parquet(f"{out}/calls").select(*CALL_LOG_COLUMNS)
+    unanswered = commit(unanswered_calls(spark, tables_dir).select(*CALL_LOG_COLUMNS), f"{out}/unanswered")
+    if not is_directory(spark, f"{out}/calls"):
+        return unanswered
+    return spark.read.parquet(f"{out}/calls").select(*CALL_LOG_COLUMNS).unionByName(unanswered)
 
 
 def _merge_versions(spark: SparkSession, state_dir: str, batch_id: int, fresh: DataFrame, keys: list[str], merge: list) -> None:
@@ -149,25 +157,30 @@ def latest_version(spark: SparkSession, state_dir: str) -> DataFrame:
     return versions.where(F.col("v") == newest).drop("v")
 
 
-def _running(spark: SparkSession, tables_dir: str, name: str, summarise, keys: list[str], merge: list) -> DataFrame:
-    """Run the running totals over the whole input, fold in the calls left unanswered, and publish the table."""
-    out = run_dir(spark, name)
+def _running(spark: SparkSession, tables_dir: str, out: str, summarise, keys: list[str], merge: list) -> DataFrame:
+    """Add what is new in the input to the running totals in ``out``, and publish them with the calls left unanswered."""
     query = start_running_totals(settled_stream(spark, tables_dir), f"{out}/state", f"{out}/checkpoint", summarise, keys, merge)
     query.awaitTermination()
     streamed = latest_version(spark, f"{out}/state") if is_directory(spark, f"{out}/state") else None
     drained = summarise(unanswered_calls(spark, tables_dir))
     combined = drained if streamed is None else streamed.unionByName(drained)
-    combined.groupBy(*keys).agg(*merge).write.mode("error").parquet(f"{out}/published")
-    return spark.read.parquet(f"{out}/published")
+    return commit(combined.groupBy(*keys).agg(*merge), f"{out}/published")
+
 
+def stream_call_counters(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running per-operation counters over the call stream, with unanswered calls settled at the end.
 
-def stream_call_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running per-operation counters over the call stream, with unanswered calls settled at the end."""
-    return _running(spark, tables_dir, "stream_call_counters", call_counters, ["operation"], counter_merge()).select(
+    ``out_dir`` names the folder of an earlier run to go on with.
+    """
+    out = out_dir or run_dir(spark, "stream_call_counters")
+    return _running(spark, tables_dir, out, call_counters, ["operation"], counter_merge()).select(
         "operation", "calls", "counted_errors", F.col("total_elapsed_ns").cast("long").alias("total_elapsed_ns"), "max_elapsed_ns"
     )
 
 
-def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running alert counts over the call stream, with unanswered calls settled at the end."""
-    return _running(spark, tables_dir, "stream_alerts", alert_counts, ["alert"], alert_merge())
+def stream_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running alert counts over the call stream, with unanswered calls settled at the end.
+
+    ``out_dir`` names the folder of an earlier run to go on with.
+    """
+    return _running(spark, tables_dir, out_dir or run_dir(spark, "stream_alerts"), alert_counts, ["alert"], alert_merge())

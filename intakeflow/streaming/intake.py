@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from intakeflow.operators.merge import commit, read_current
 from intakeflow.operators.triage import triage_applications
 from intakeflow.session import configure, run_dir
 from intakeflow.streaming.sources import distinct_deliveries, read_stream
 
 TRIAGE_COLUMNS = ["request_id", "operation", "stage", "error_message", "error_detail", "nino"]
+STAGE_COUNTS_SCHEMA = "operation STRING, stage STRING, requests BIGINT"
 
 
 def triaged_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -54,16 +56,19 @@ def read_intake_output(spark: SparkSession, out_dir: str) -> DataFrame:
     return accepted.unionByName(quarantined)
 
 
-def stream_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the streaming intake over the whole log and return what it wrote."""
-    out = run_dir(spark, "stream_intake")
+def stream_intake(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the streaming intake over what is new in the log and return all it has written.
+
+    ``out_dir`` names the folder of an earlier run to go on with.
+    """
+    out = out_dir or run_dir(spark, "stream_intake")
     query = start_intake(triaged_stream(spark, tables_dir), f"{out}/tables", f"{out}/checkpoint")
     query.awaitTermination()
     return read_intake_output(spark, f"{out}/tables")
 
 
 def start_stage_counts(triaged: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Keep running request counts per operation and stage; each batch publishes the complete table.
+    """Keep running request counts per operation and stage; each batch publishes the complete table as a new version.
 
     Counts live in the checkpointed aggregation state, so a restart resumes
     without counting a request twice.
@@ -71,16 +76,19 @@ def start_stage_counts(triaged: DataFrame, out_dir: str, checkpoint_dir: str, av
     counts = triaged.groupBy("operation", "stage").agg(F.count(F.lit(1)).alias("requests"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        commit(batch, out_dir)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def stream_triage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running stage counts over the whole intake log, read back from the published table."""
-    out = run_dir(spark, "stream_triage_counts")
+def stream_triage_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running stage counts over the whole intake log, read back from the published table.
+
+    ``out_dir`` names the folder of an earlier run to go on with.
+    """
+    out = out_dir or run_dir(spark, "stream_triage_counts")
     query = start_stage_counts(triaged_stream(spark, tables_dir), f"{out}/counts", f"{out}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/counts")
+    return read_current(spark, f"{out}/counts", STAGE_COUNTS_SCHEMA)

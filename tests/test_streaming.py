@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from intakeflow.operators.merge import read_current
 from intakeflow.operators.triage import materialize, triage_applications
 from intakeflow.sources.tables import read_requests, read_table
-from intakeflow.streaming.intake import TRIAGE_COLUMNS, read_intake_output, start_intake, start_stage_counts, triaged_stream
+from intakeflow.streaming.calls import stream_alerts, stream_call_counters, stream_reply_reconcile
+from intakeflow.streaming.intake import STAGE_COUNTS_SCHEMA, TRIAGE_COLUMNS, read_intake_output, start_intake, start_stage_counts, stream_intake, stream_triage_counts, triaged_stream
 
 
 def _split_log(spark, source_dir: str, target_dir: str, parts: int) -> list[str]:
@@ -63,12 +66,19 @@ def test_stream_stage_counts_resume(spark, data_dir):
     table_dir = f"{streamed_tables}/intake_requests.parquet"
     _move_in(spark, parts[0], table_dir)
     start_stage_counts(triaged_stream(spark, streamed_tables), f"{work}/counts", f"{work}/ck").awaitTermination()
-    early = {(r.operation, r.stage): r.requests for r in spark.read.parquet(f"{work}/counts").collect()}
+    early = {(r.operation, r.stage): r.requests for r in read_current(spark, f"{work}/counts", STAGE_COUNTS_SCHEMA).collect()}
     _move_in(spark, parts[1], table_dir)
     _move_in(spark, parts[0], table_dir)
     start_stage_counts(triaged_stream(spark, streamed_tables), f"{work}/counts", f"{work}/ck").awaitTermination()
-    final = {(r.operation, r.stage): r.requests for r in spark.read.parquet(f"{work}/counts").collect()}
+    final = {(r.operation, r.stage): r.requests for r in read_current(spark, f"{work}/counts", STAGE_COUNTS_SCHEMA).collect()}
     log = materialize(triage_applications(read_requests(spark, tables, "intake_requests")))
     want = {(r.operation, r.stage): r["count"] for r in log.groupBy("operation", "stage").count().collect()}
     assert final == want
     assert all(early[k] <= final[k] for k in early)
+
+
+@pytest.mark.parametrize("job", [stream_intake, stream_triage_counts, stream_reply_reconcile, stream_call_counters, stream_alerts])
+def test_a_second_run_in_the_same_folder_changes_nothing(spark, data_dir, job):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
+    first = sorted(map(str, job(spark, f"{data_dir}/sf0.001", out).collect()))
+    assert first and first == sorted(map(str, job(spark, f"{data_dir}/sf0.001", out).collect()))
