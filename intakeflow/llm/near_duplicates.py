@@ -27,6 +27,7 @@ SHINGLE_WORDS = 5
 BANDS = 32
 ROWS = 8
 REGISTERS = BANDS * ROWS
+SENT_NUMBERS = 4 << 20  # texts to compare with are sent to all tasks up to this many 32-bit numbers (16 MB), and shuffled beyond it
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -164,7 +165,9 @@ def _components(members: DataFrame, grams: DataFrame, similarity: float) -> Data
             linked = pairs.join(grams, "doc").join(of_hub, "hub").where(similar)
         else:
             # Few documents are left, with many pairs: the join compares them and puts out the links alone.
-            right = hubs.join(of_hub, "hub").withColumnRenamed("bucket", "hub_bucket")
+            right = store(hubs.join(of_hub, "hub").withColumnRenamed("bucket", "hub_bucket"), "hubs")
+            if (right.agg(F.sum(F.size("hub_grams") + 8)).first()[0] or 0) <= SENT_NUMBERS:
+                right = F.broadcast(right)
             met = (F.col("bucket") == F.col("hub_bucket")) & (F.col("own") != F.col("hub_own")) & similar
             linked = members.join(grams, "doc").join(right, met)
         new = store(linked.select(F.greatest("doc", "hub").alias("a"), F.least("doc", "hub").alias("b")).distinct(), "links")
