@@ -29,7 +29,8 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, fractions: dic
     Works without gathering a group's values in one task: values are counted
     per (group, value) with map-side combining, placed in order-preserving
     buckets whose running totals come from a small per-bucket table, and each
-    target rank is looked up inside its bucket.  Returns one row per group
+    target rank is looked up inside its bucket; only buckets that hold one are
+    sorted.  Returns one row per group
     with a DOUBLE column per entry of ``fractions``.  Group keys may be null;
     the groups are carried as one struct, which matches null with null.
     """
@@ -52,7 +53,10 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, fractions: dic
         wanted = wanted.unionByName(t)
     wanted = wanted.withColumns({"_lo": F.floor("_pos").cast("long"), "_hi": F.ceil("_pos").cast("long")})
     in_bucket = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn("_upto", F.sum("_n").over(in_bucket))
+    end = F.col("_start") + F.col("_bn")
+    holds = [(F.col(rank) >= F.col("_start")) & (F.col(rank) < end) for rank in ("_lo", "_hi")]
+    needed = wanted.where(holds[0] | holds[1]).select("_g", "_b").distinct()
+    ranked = counts.join(needed, ["_g", "_b"], "left_semi").withColumn("_upto", F.sum("_n").over(in_bucket))
 
     def pick(rank: str, alias: str) -> DataFrame:
         side = wanted.where((F.col(rank) >= F.col("_start")) & (F.col(rank) < F.col("_start") + F.col("_bn")))

@@ -23,9 +23,9 @@ def _one(spark, values, fn, kind="string"):
 
 
 def test_clean_and_squeeze(spark):
-    values = ["\n\t\rname\t", "   John\t\n\r   Paul\t\n\r   ", "   John\t\n\r-Paul\t\n\r   ", "\naddress \tline1\r  ", None, "a\x0b\x0cb", " "]
-    assert _one(spark, values, clean) == ["name", "John Paul", "John -Paul", "address line1", None, "a b", ""]
-    assert _one(spark, ["BN43 XXX", " 12\t34 "], squeeze) == ["BN43XXX", "1234"]
+    values = ["\tMarguerite \n", "Odile\r\n\r\nRuth", " 4b\t Quay\n-side ", None, "u\x0b\x0cv", "\n", "x" + " " * 5000 + "y"]
+    assert _one(spark, values, clean) == ["Marguerite", "Odile Ruth", "4b Quay -side", None, "u v", "", "x y"]
+    assert _one(spark, ["ZE2 9\tQQ", "\n7 7 "], squeeze) == ["ZE29QQ", "77"]
 
 
 def test_no_break_and_zero_width_spaces_are_kept(spark):
@@ -38,24 +38,24 @@ def test_country_codes(spark):
 
 
 def test_sort_codes(spark):
-    values = ["1234-56", "123456", "12 34 56", "12_34_56", "  12\t34\r5\n6  ", "12345", "12-34-56"]
-    assert _one(spark, values, clean_sort_code) == ["12-34-56"] * 5 + ["12-34-5", "12-34-56"]
+    values = ["9081-72", "908172", "90 81 72", "90_81_72", "\n90\r81\t72", "90817", "90-81-72"]
+    assert _one(spark, values, clean_sort_code) == ["90-81-72"] * 5 + ["90-81-7", "90-81-72"]
 
 
 def test_bank_details_idempotent(spark):
     df = spark.createDataFrame(
-        [("  12\t34\r5\n6  ", "  12\t34\r5\n678  ", "  ab\tcd\re\n1  ", "  ab\tcd\re f\ng  ")],
+        [("40 11\t27", "\n5550 1\r234", "r/ 7\tq", "Ms\n\nO  Quill ")],
         "sort_code string, account_number string, roll_number string, account_name string",
     )
     once = normalize_bank_details(df)
-    assert once.collect()[0] == ("12-34-56", "12345678", "abcde1", "ab cd e f g")
+    assert once.collect()[0] == ("40-11-27", "55501234", "r/7q", "Ms O Quill")
     assert normalize_bank_details(once).collect() == once.collect()
 
 
 def test_nino_masking(spark):
     # Made-up identifiers, for the test only.
-    values = ["<nino>JA553215D</nino>", "AE11111", "ABCDEF123456", "xAB123456Cd", "AB 12 34 56 C", None, "ab123456cAB123456C"]
-    assert _one(spark, values, mask_ninos) == ["<nino><NINO></nino>", "AE11111", "ABCDEF123456", "x<NINO>d", "AB 12 34 56 C", None, "<NINO><NINO>"]
+    values = ["id=HK102938B;", "HK10293B", "HK102938", "zHK102938Bz", "HK 10 29 38 B", None, "hk102938bLM564738A"]
+    assert _one(spark, values, mask_ninos) == ["id=<NINO>;", "HK10293B", "HK102938", "z<NINO>z", "HK 10 29 38 B", None, "<NINO><NINO>"]
     assert _one(spark, values, count_ninos) == [1, 0, 0, 1, 0, 0, 2]
     masked = _one(spark, values, mask_ninos)
     assert _one(spark, masked, mask_ninos) == masked
