@@ -80,13 +80,14 @@ def test_ecma_patterns():
     assert ecma_to_java("^.{1,64}@[.]$") == "^[^\\n\\r\\u2028\\u2029]{1,64}@[.]\\z"
 
 
+# A made-up applicant, for the test only.
 VALID = {
-    "forename": "Ann", "surname": "Example", "dateOfBirth": "19700101", "nino": "WM123456C",
-    "contactDetails": {"address1": "1 High Street", "address2": "Old Town", "address3": "Northshire", "postcode": "AB12CD",
-                       "countryCode": "GB", "email": "ann@example.com", "phoneNumber": "07700900000", "communicationPreference": "00"},
+    "forename": "Odile", "surname": "Quill", "dateOfBirth": "19910317", "nino": "HK102938B",
+    "contactDetails": {"address1": "9 Tern Quay", "address2": "Lowmarsh", "address3": "Eastfen", "postcode": "ZE29QQ",
+                       "countryCode": "NO", "email": "odile@quill.example", "phoneNumber": "01632960111", "communicationPreference": "00"},
     "registrationChannel": "callCentre",
-    "nbaDetails": {"sortCode": "12-34-56", "accountNumber": "12345678", "rollNumber": "897/98X", "accountName": "Ann Example"},
-    "version": "V2.0", "systemId": "batch",
+    "nbaDetails": {"sortCode": "90-81-72", "accountNumber": "55501234", "rollNumber": "r/7q-2", "accountName": "O Quill"},
+    "version": "V2.0", "systemId": "bulk-7",
 }
 
 
@@ -124,28 +125,39 @@ def test_decoding_labels(spark):
     assert rows[14].sort_code is None
 
 
-# Each breaks the contract itself; pre-1800 and future birth dates are the birth-date check's job.
-REJECTED = [
-    ("dateOfBirth", "1800505"), ("dateOfBirth", "180000525"), ("dateOfBirth", "18oo0525"),
-    ("dateOfBirth", False), ("forename", 1), ("forename", ""), ("forename", "a" * 27), ("surname", KeyError),
-    ("contactDetails.countryCode", "G"), ("contactDetails.countryCode", "GRG"), ("contactDetails.countryCode", "--"),
-    ("contactDetails.address1", "a" * 36), ("contactDetails.address2", KeyError), ("contactDetails.postcode", "a" * 11),
-    ("contactDetails.communicationPreference", "AAA"), ("contactDetails.communicationPreference", "01"),
-    ("contactDetails.phoneNumber", "1" * 16), ("contactDetails.email", "a" * 315), ("registrationChannel", "offline"),
-    ("registrationChannel", "a" * 11), ("nino", "WM23456C"), ("nino", "WM1234567C"), ("nino", "WMAA3456C"),
-    ("version", "a" * 11), ("systemId", "a" * 28), ("nbaDetails.rollNumber", "a b & c !@_"), ("nbaDetails.accountNumber", ""),
-    ("nbaDetails.accountNumber", "123456789"), ("nbaDetails.accountNumber", "1234567w"), ("extraKey", "x"),
+# Per rule of the contract: a field, a value just inside the rule, one just outside it, and the keyword it breaks.
+LIMITS = [
+    ("version", "V20.14", "V20.145", "maxLength"),
+    ("systemId", "s" * 20, "s" * 21, "maxLength"),
+    ("systemId", "s", "", "minLength"),
+    ("nino", "HK102938D", "HK102938E", "pattern"),
+    ("forename", "b" * 26, "b" * 27, "maxLength"),
+    ("surname", "c" * 300, "c" * 301, "maxLength"),
+    ("surname", "Quill", KeyError, "required"),
+    ("dateOfBirth", "19931201", "19931301", "pattern"),
+    ("contactDetails.address1", "f", 7, "type"),
+    ("contactDetails.address2", "d" * 35, "d" * 36, "maxLength"),
+    ("contactDetails.postcode", "e" * 10, "e" * 11, "maxLength"),
+    ("contactDetails.countryCode", "SE", "se", "pattern"),
+    ("contactDetails.communicationPreference", "02", "03", "pattern"),
+    ("contactDetails.phoneNumber", "4" * 15, "4" * 16, "maxLength"),
+    ("contactDetails.email", "q@" + "r" * 252, "qq@" + "r" * 252, "maxLength"),
+    ("registrationChannel", "online", "Online", "pattern"),
+    ("nbaDetails.accountNumber", "7", "7x", "pattern"),
+    ("nbaDetails.sortCode", "11-22-33", "11-2233-", "pattern"),
+    ("nbaDetails.accountName", "Qu", "Q", "minLength"),
+    ("nbaDetails.rollNumber", "r/.-", "r/._", "pattern"),
 ]
 
 
-def test_contract_rejects_each_mutation(spark):
-    bodies = [json.dumps(VALID)] + [_with(p, v) for p, v in REJECTED]
-    rows = validate_contract(_requests(spark, bodies)).orderBy("request_id").collect()
-    assert rows[0].valid and rows[0].violations == ""
-    failing = [r for r in rows[1:] if r.valid]
-    assert not failing, [(REJECTED[r.request_id - 1], r.violations) for r in failing]
-    assert rows[1 + REJECTED.index(("extraKey", "x"))].violations == "extraKey:additionalProperties"
-    assert rows[1 + REJECTED.index(("forename", 1))].violations == "forename:type"
+def test_contract_limits_from_both_sides(spark):
+    inside = [_with(path, good) for path, good, _, _ in LIMITS]
+    outside = [_with(path, bad) for path, _, bad, _ in LIMITS] + [_with("nickname", "Oddie")]
+    rows = validate_contract(_requests(spark, inside + outside)).orderBy("request_id").collect()
+    found = [r.violations for r in rows]
+    assert found[: len(LIMITS)] == [""] * len(LIMITS)
+    assert found[len(LIMITS) :] == [f"{path}:{keyword}" for path, _, _, keyword in LIMITS] + ["nickname:additionalProperties"]
+    assert [r.valid for r in rows] == [not v for v in found]
 
 
 def test_birth_date_checks(spark):
@@ -158,7 +170,7 @@ def test_birth_date_checks(spark):
 def test_triage_stages_and_export(spark):
     # Made-up application bodies, for the test only.
     bodies = [json.dumps(VALID), "{", _with("forename", 3), _with("forename", "a" * 27), _with("dateOfBirth", "20990101"),
-              _with("dateOfBirth", "17990101"), _with("forename", "  John\t\n Paul "), _with("contactDetails.countryCode", "Other")]
+              _with("dateOfBirth", "17990101"), _with("forename", "  Odile\t\n Ruth "), _with("contactDetails.countryCode", "Other")]
     log = materialize(triage_applications(_requests(spark, bodies)))
     rows = log.orderBy("request_id").collect()
     assert [r.stage for r in rows] == ["accepted", "no_json", "decode", "contract", "dob_future", "dob_before_1800", "accepted", "accepted"]
@@ -166,7 +178,7 @@ def test_triage_stages_and_export(spark):
     assert rows[1].error_detail == "JSON body required"
     payloads = {r.request_id: json.loads(r.payload_json) for r in export_submissions(log.where("stage = 'accepted'")).collect()}
     assert payloads[0] == VALID
-    assert payloads[6]["forename"] == "John Paul"
+    assert payloads[6]["forename"] == "Odile Ruth"
     assert "countryCode" not in payloads[7]["contactDetails"]
     unvalidated = triage_applications(_requests(spark, bodies), validate=False).select("stage").collect()
     assert [r.stage for r in unvalidated] == ["accepted", "no_json", "decode", "accepted", "accepted", "accepted", "accepted", "accepted"]
