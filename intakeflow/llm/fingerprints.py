@@ -4,8 +4,8 @@ A fingerprint is an invertible Bloom lookup sketch: the digest of every
 paragraph goes, by exclusive or, into one cell of each of three tables.  In the
 exclusive or of two fingerprints the paragraphs of both versions cancel, and
 the others can be read off cell by cell.  When too many differ for the cells
-that there are, the digests are spread over several sketches and the attempt is
-repeated.  Everything is built from Spark's own functions.
+that there are, the digests are spread over several sketches, and those of a
+sketch that fails over more, until all are read.  Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ CELLS = 3 * TABLE_CELLS
 PARITY_WORDS = 16  # words of 64 bits that hold, for each of their bits, whether an odd number of digests fell on it
 CHECK_BITS = 24  # below the 40 bits of a digest and derived from them; a cell that passes the check holds one digest
 ROUNDS = 14
-PER_SKETCH = 22  # differing digests that one sketch is given on a repeated attempt
+PER_SKETCH = 28  # differing digests that one sketch is given at most, on average, when they are spread
+KEY_BITS = 64 - CHECK_BITS
+PARITY_FULL = 0.4  # share of odd parity bits from which their number tells too little
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -119,45 +121,69 @@ def _peel(cells: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, both)
 
 
-def _share(key: Column) -> Column:
-    """A number by which digests are dealt to several sketches."""
-    return F.shiftright(key, 36).bitwiseAND(_long((1 << 27) - 1))
+def _halves(keys: Column, bit: Column) -> Column:
+    """The digests without and with one of their bits, counted from the highest."""
+
+    def half(value: int) -> Column:
+        return F.filter(keys, lambda k: F.call_function("shiftrightunsigned", k, F.lit(63) - bit).bitwiseAND(_long(1)) == _long(value))
+
+    return F.array(half(0), half(1))
 
 
 def _failed(peeled: Column) -> Column:
     return F.exists(peeled["cells"], lambda c: c != _long(0))
 
 
-def compare_versions(pairs: DataFrame, name: str, print_a: str, print_b: str, digests_a: str, digests_b: str, attempts: int = 5) -> DataFrame:
+def _peel_parts(keys: Column, levels: Column) -> Column:
+    """The digests that are in ``keys`` an odd number of times, read from 2^``levels`` sketches or as many more as it takes.
+
+    The digests of a sketch that fails are halved by their next bit, the others
+    are done.  After all bits a sketch holds a single digest and can't fail.
+    """
+
+    def halved(parts: Column, bit: Column) -> Column:
+        return F.flatten(F.transform(parts, lambda part: _halves(part, bit)))
+
+    def attempt(part: Column) -> Column:
+        return _let(_peel(_cells(part)), lambda p: _let(_failed(p), lambda bad: F.struct(F.when(bad, part).alias("left"), F.when(~bad, p["found"]).alias("found"))))
+
+    def collect(state: Column, tried: Column, bit: Column) -> Column:
+        left = F.filter(F.transform(tried, lambda t: t["left"]), lambda part: part.isNotNull())
+        found = F.flatten(F.filter(F.transform(tried, lambda t: t["found"]), lambda f: f.isNotNull()))
+        return F.struct(halved(left, bit).alias("parts"), F.concat(state["found"], found).alias("found"))
+
+    def further(state: Column, bit: Column) -> Column:
+        return F.when(F.size(state["parts"]) > 0, _let(F.transform(state["parts"], attempt), lambda tried: collect(state, tried, bit))).otherwise(state)
+
+    dealt = F.aggregate(F.slice(F.sequence(F.lit(0), F.lit(KEY_BITS - 1)), F.lit(1), levels), F.array(keys), halved)
+    start = F.struct(dealt.alias("parts"), F.array().cast("array<bigint>").alias("found"))
+    return F.aggregate(F.sequence(levels, F.lit(KEY_BITS)), start, further)["found"]
+
+
+def compare_versions(pairs: DataFrame, name: str, print_a: str, print_b: str, digests_a: str, digests_b: str) -> DataFrame:
     """Add ``name``: a struct of the ``differing`` digests of two versions and their ``likeness`` from 0 to 1.
 
     The columns named hold the fingerprints and digests of the two versions.
     Digests that only one version has are read from the difference of the
     fingerprints.  If that fails, both sets of digests are spread over as many
-    sketches as their parity says are needed, and over twice as many on each
-    further attempt.  ``likeness`` is the share of paragraphs that the
-    versions have in common.  Should every attempt fail, ``differing`` is null
-    and ``likeness`` is estimated from the parity.  Two texts without
-    paragraphs are alike.
+    sketches as their parity says are needed, or as their number says where
+    too many differ for the parity to tell.  Sketches that fail are split until
+    every digest is read.  ``likeness`` is the share of paragraphs that the
+    versions have in common.  Two texts without paragraphs are alike.
     """
     difference = F.zip_with(print_a, print_b, lambda a, b: a.bitwiseXOR(b))
     odd = F.aggregate(F.slice("_difference", CELLS + 1, PARITY_WORDS), F.lit(0), lambda n, w: n + F.bit_count(w))
     bits = PARITY_WORDS * 64
     total = F.size(digests_a) + F.size(digests_b)
-    estimate = F.least(-bits / 2 * F.log(F.greatest(1 - 2 * odd / bits, F.lit(1 / bits))), total)
+    estimate = F.when(odd < PARITY_FULL * bits, F.least(-bits / 2 * F.log(1 - 2 * odd / bits), total)).otherwise(total)
+    levels = F.greatest(F.lit(1), F.least(F.lit(KEY_BITS), F.ceil(F.log2(F.greatest(estimate, F.lit(1)) / PER_SKETCH)))).cast("int")
     out = pairs.withColumn("_difference", difference).withColumn("_peeled", _peel(F.slice("_difference", 1, CELLS)))
-    out = out.withColumn("_found", F.when(~_failed(F.col("_peeled")), F.col("_peeled.found"))).withColumn("_estimate", estimate)
-    for attempt in range(attempts):
-        sketches = F.ceil(F.col("_estimate") / PER_SKETCH) * 2**attempt + 1
-        out = out.withColumn("_both", F.when(F.col("_found").isNull(), F.concat(digests_a, digests_b))).withColumn("_sketches", sketches)
-        spread = F.transform(F.sequence(_long(0), F.col("_sketches") - 1), lambda s: _let(F.filter("_both", lambda k: _share(k) % F.col("_sketches") == s), lambda own: _peel(_cells(own))))
-        out = out.withColumn("_again", F.when(F.col("_both").isNotNull(), spread))
-        solved = F.when(~F.exists("_again", _failed), F.flatten(F.transform("_again", lambda p: p["found"])))
-        out = out.withColumn("_found", F.coalesce("_found", solved))
-    differing = F.coalesce(F.size("_found"), F.col("_estimate"))
-    likeness = F.when(total > 0, F.greatest(F.lit(0.0), 1 - differing / total)).otherwise(F.lit(1.0))
+    out = out.withColumn("_levels", F.when(_failed(F.col("_peeled")), levels))
+    parts = _peel_parts(F.concat(digests_a, digests_b), F.col("_levels"))
+    out = out.withColumn("_found", F.when(F.col("_levels").isNull(), F.col("_peeled.found")).otherwise(parts))
+    likeness = F.when(total > 0, 1 - F.size("_found") / total).otherwise(F.lit(1.0))
     out = out.withColumn(name, F.struct(F.col("_found").alias("differing"), likeness.alias("likeness")))
-    return out.drop("_difference", "_peeled", "_found", "_estimate", "_both", "_sketches", "_again")
+    return out.drop("_difference", "_peeled", "_levels", "_found")
 
 
 def with_next(docs: DataFrame, columns: list[str], rows_per_group: int = 500) -> DataFrame:
