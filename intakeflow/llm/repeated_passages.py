@@ -1,63 +1,113 @@
 """Removal of passages that repeat across or within documents.
 
-Texts are cut into units at line breaks, sentence ends and, in long runs
-without either, after certain words.  A unit's digest ignores ASCII letter
-case, punctuation and spacing.  The document with the smallest doc_id keeps a
-unit; later ones lose it when it stands in a long enough run of repeated units.
+A passage is a number of words in a row; ASCII letter case, punctuation and
+spacing do not count.  The document with the smallest doc_id keeps it, later
+ones lose it.  To compare every passage of every document would take a row per
+word, so a sample of shorter runs of words is compared first.  It holds at
+least one run of each passage, always the same one, and only passages whose run
+is in several documents are compared themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intakeflow.llm.storage import store
-from intakeflow.llm.words import hash_words, mix, owners, slices, text_bytes
+from intakeflow.llm.words import hash_runs, hash_words, owners, slices, text_bytes
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
-_UNIT_END = np.array([chr(b) in "\n\r.!?" for b in range(256)])
-
-
-def units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The units of all texts: number of the text, digest, words, and the code point where it begins in its text."""
-    data, offsets = text_bytes(texts)
-    words, starts, stops = hash_words(_LOWER[data], offsets)
-    if not len(words):
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    text = owners(np.searchsorted(starts, offsets))
-    ended = np.r_[0, np.cumsum(_UNIT_END[data])]
-    new = np.r_[True, (text[1:] != text[:-1]) | (ended[starts[1:]] > ended[stops[:-1]]) | (words[:-1] % np.uint64(32) == 0)]
-    first = np.flatnonzero(new)
-    size = np.diff(np.r_[first, len(words)])
-    place = np.arange(len(words)) - np.repeat(first, size)
-    digests = mix(np.add.reduceat(mix(words + place.astype(np.uint64)), first))
-    points = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
-    return text[first], digests, size, points[starts[first]] - points[offsets[text[first]]]
-
-
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each distinct unit of each document."""
-    for batch in batches:
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        done = 0
-        for texts in slices(batch.column("text")):
-            text, digest, _, _ = units(texts)
-            order = np.lexsort((digest, text))
-            text, digest = text[order], digest[order]
-            new = np.r_[True, (text[1:] != text[:-1]) | (digest[1:] != digest[:-1])][: len(text)]
-            yield pa.record_batch({"digest": digest[new].view(np.int64), "doc_id": ids[done + text[new]].astype(np.int64)})
-            done += len(texts)
-
-
-def _runs(repeated: np.ndarray, size: np.ndarray, min_words: int) -> np.ndarray:
-    """Pairs of first and last-plus-one unit of each run of repeated units with at least ``min_words`` words."""
-    edges = np.flatnonzero(np.diff(np.r_[0, repeated.astype(np.int8), 0])).reshape(-1, 2)
-    total = np.r_[0, np.cumsum(size)]
-    return edges[total[edges[:, 1]] - total[edges[:, 0]] >= min_words]
+
+
+class Passages:
+    """The words of many texts, and all passages of ``length`` words in them.
+
+    ``bounds`` tells where the words of each text begin, with the end as last
+    item, and ``points`` the code point of its text at which a word begins.
+    Passage i begins at word i.  ``digests`` identifies it and ``samples`` the
+    run of words that stands for it; where ``whole`` is false, the text ends
+    before the passage does.
+    """
+
+    def __init__(self, texts: pa.Array, length: int):
+        data, offsets = text_bytes(texts)
+        words, starts, _ = hash_words(_LOWER[data], offsets)
+        self.bounds = np.searchsorted(starts, offsets)
+        self.text = owners(self.bounds)
+        points = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
+        self.points = points[starts] - points[offsets[self.text]]
+        self.digests = hash_runs(words, length)
+        self.whole = self.text[: len(self.digests)] == self.text[length - 1 :]
+        short = (3 * length + 4) // 5
+        runs = hash_runs(words, short)
+        self.samples = sliding_window_view(runs, length - short + 1).min(axis=1) if len(self.digests) else self.digests
+
+
+def _distinct(text: np.ndarray, digests: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """Each distinct digest of each text, with the id of the text."""
+    order = np.lexsort((digests, text))
+    text, digests = text[order], digests[order]
+    new = np.r_[True, (text[1:] != text[:-1]) | (digests[1:] != digests[:-1])][: len(text)]
+    return pa.record_batch({"digest": digests[new].view(np.int64), "doc_id": ids[text[new]].astype(np.int64)})
+
+
+def _is_known(digests: np.ndarray, known: pa.ListScalar) -> np.ndarray:
+    if not known.is_valid:
+        return np.zeros(len(digests), bool)
+    return np.isin(digests.view(np.int64), known.values.to_numpy(zero_copy_only=False))
+
+
+def _sampled(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For mapInArrow: the runs of words that stand for the passages of each document."""
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, done = batch.column("doc_id").to_numpy(zero_copy_only=False), 0
+            for texts in slices(batch.column("text")):
+                found = Passages(texts, length)
+                new = np.flatnonzero(found.whole)
+                yield _distinct(found.text[new], found.samples[new], ids[done:])
+                done += len(texts)
+
+    return sample
+
+
+def _candidates(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For mapInArrow: the passages of each document whose run of words is ``known`` to be in several."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, done = batch.column("doc_id").to_numpy(zero_copy_only=False), 0
+            for texts in slices(batch.column("text")):
+                found = Passages(texts, length)
+                chosen = found.whole.copy()
+                for i in range(len(texts)):
+                    own = slice(found.bounds[i], found.bounds[i + 1])
+                    chosen[own] &= _is_known(found.samples[own], batch.column("known")[done + i])
+                new = np.flatnonzero(chosen)
+                yield _distinct(found.text[new], found.digests[new], ids[done:])
+                done += len(texts)
+
+    return choose
+
+
+def _in_several(seen: DataFrame) -> DataFrame:
+    """The rows whose digest several documents have, with the ``first`` of these."""
+    shared = seen.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return seen.join(shared.select("digest", "first"), "digest")
+
+
+def _repeated_words(digests: np.ndarray, again: np.ndarray, n_words: int, length: int) -> np.ndarray:
+    """Which words of a text stand in a passage that is known from elsewhere (``again``) or stands further up, not overlapping."""
+    _, first, same = np.unique(digests, return_index=True, return_inverse=True)
+    places = np.flatnonzero(again | (np.arange(len(digests)) - first[same] >= length))
+    change = np.bincount(places, minlength=n_words + 1) - np.bincount(places + length, minlength=n_words + 1)
+    return np.cumsum(change)[:n_words] > 0
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
@@ -66,32 +116,28 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
     Returns ``doc_id``, ``text`` (what is kept) and ``removed``: the spans cut
     out, as offsets in code points of the original text, so that every kept
     character can be traced back.  Earlier means a smaller doc_id, or the same
-    text further up.  A run of repeated units goes when it has at least
-    ``min_words`` words; shorter ones, such as stock phrases, stay.  Null texts
-    stay null, empty ones empty.  Rows without doc_id keep their texts, and rows that
-    repeat a doc_id count as one document.
+    text further up.  Every passage of at least ``min_words`` words in a row
+    goes, wherever it begins and ends; shorter ones, such as stock phrases,
+    stay.  Null texts stay null, empty ones empty.  Rows without doc_id lose
+    only what they repeat themselves, and rows that repeat a doc_id count as
+    one document.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for texts in slices(batch.column("text")):
-                text, digest, size, start = units(texts)
-                at = np.searchsorted(text, np.arange(len(texts) + 1))
+                found = Passages(texts, min_words)
                 kept, removed = [], []
                 for i in range(len(texts)):
                     whole = batch.column("text")[done + i].as_py()
-                    known = batch.column("known")[done + i]
-                    own = slice(at[i], at[i + 1])
-                    again = np.ones(at[i + 1] - at[i], bool)
-                    again[np.unique(digest[own], return_index=True)[1]] = False
-                    if known.is_valid:
-                        again |= np.isin(digest[own].view(np.int64), known.values.to_numpy(zero_copy_only=False))
+                    first, stop = found.bounds[i], found.bounds[i + 1]
+                    digests = found.digests[first : max(first, stop - min_words + 1)]
+                    gone = _repeated_words(digests, _is_known(digests, batch.column("known")[done + i]), stop - first, min_words)
                     spans = []
-                    if again.any():
-                        borders = np.append(start[own], len(whole))
-                        spans = borders[_runs(again, size[own], min_words)].tolist()
-                    if spans:
+                    if gone.any():
+                        borders = np.append(found.points[first:stop], len(whole))
+                        spans = borders[np.flatnonzero(np.diff(np.r_[False, gone, False])).reshape(-1, 2)].tolist()
                         edges = [0, *(x for span in spans for x in span), len(whole)]
                         whole = "".join(whole[a:b] for a, b in zip(edges[::2], edges[1::2]))
                     kept.append(whole)
@@ -105,9 +151,13 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
                 )
                 done += len(texts)
 
+    def by_document(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("doc_id").agg(F.collect_set("digest").alias("known"))
+
     docs = docs.select("doc_id", "text")
-    seen = store(docs.where("doc_id is not null").mapInArrow(_digests, "digest long, doc_id long"), "units")
-    shared = seen.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    later = seen.join(shared.select("digest", "first"), "digest").where("doc_id > first")
-    known = later.groupBy("doc_id").agg(F.collect_set("digest").alias("known"))
+    columns = "digest long, doc_id long"
+    samples = store(docs.where("doc_id is not null").mapInArrow(_sampled(min_words), columns), "samples")
+    hinted = docs.join(by_document(_in_several(samples)), "doc_id")
+    passages = store(hinted.mapInArrow(_candidates(min_words), columns), "passages")
+    known = by_document(_in_several(passages).where("doc_id > first"))
     return docs.join(known, "doc_id", "left").mapInArrow(cut, "doc_id long, text string, removed array<struct<start:long,end:long>>")
