@@ -53,8 +53,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the passages of 25 words or more that an earlier one has, and where they were."""
-    return remove_repeated_passages(read_corpus(spark, tables_dir, "documents"))
+    """Every document without the lines, and the passages of 25 words or more, that an earlier one has, and where they were."""
+    return remove_repeated_passages(read_corpus(spark, tables_dir, "documents"), whole_lines=True)
 
 
 def version_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

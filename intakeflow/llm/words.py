@@ -70,13 +70,10 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return mix((sums[stops] - sums[starts]) * _powers(_INVERSE, n)[starts]), starts, stops
 
 
-def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
-    """The hash of every ``length`` words in a row, from the hashes of the words."""
-    n = len(words) - length + 1
-    if n < 1:
-        return np.zeros(0, np.uint64)
+def hash_runs(words: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """The hash of each run of words from number ``first`` up to ``stop``, from the hashes of all words."""
     sums = np.r_[np.zeros(1, np.uint64), np.cumsum(words * _powers(_BASE, len(words)))]
-    return mix((sums[length:] - sums[:-length]) * _powers(_INVERSE, n))
+    return mix((sums[stop] - sums[first]) * _powers(_INVERSE, len(words))[first])
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
