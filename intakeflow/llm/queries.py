@@ -16,9 +16,12 @@ from intakeflow.llm.mixing import mix_sources
 from intakeflow.llm.near_duplicates import near_duplicate_groups
 from intakeflow.llm.repeated_passages import remove_repeated_passages
 from intakeflow.llm.secrets import find_secrets
+from intakeflow.llm.sharding import assign_shards
+from intakeflow.llm.storage import store
 from intakeflow.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 from intakeflow.llm.url_filter import judge_urls
 from intakeflow.llm.vector_search import search_vectors
+from intakeflow.llm.whitening import fit_whitening, identity_error, usable, whitened
 from intakeflow.sources.tables import table_path
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -28,6 +31,8 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MIX_REPEATS = 2
 ALLOWED_URLS = ("com/", "www.example.com/en/")
+SHARDS = 8
+COMPONENTS = 8
 BLOCKED_URLS = ("example.com/en/", "net/es/", "net/fr/")
 
 
@@ -159,3 +164,43 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether to fetch each page, by the longest rule that fits its URL or else by what the rules taught."""
     judged = judge_urls(read_corpus(spark, tables_dir, "pages").select("page_id", "url"), ALLOWED_URLS, BLOCKED_URLS)
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one of eight shards that each document belongs to, its place there, and its shard if there were nine."""
+    docs = read_corpus(spark, tables_dir, "documents")
+    stored_text = F.encode("text", "utf-8")
+    narrow = docs.select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"), F.crc32(F.coalesce(stored_text, F.lit(b""))).alias("text_crc32")
+    )
+    dealt = assign_shards(narrow, ["doc_id"], SHARDS)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), "grown_shard")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the eight directions of largest variance, each scaled to variance 1.
+
+    Entries count in whole 1024ths, moved by 100,000.  ``deviation`` is the
+    squared distance to the mean, times the square of the number of vectors,
+    and null where 64 bits cannot hold it.
+    """
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024) + 100_000)
+    vectors = read_corpus(spark, tables_dir, "embeddings").where(usable("embedding")).select("vec_id", whole.alias("vector"))
+    model = fit_whitening(vectors, "vector", COMPONENTS)
+    sums = F.array(*[F.lit(int(total)) for total in model.sums]).cast("array<long>")
+    squares = F.transform(F.zip_with("vector", sums, lambda x, total: x * model.n - total), lambda d: F.try_multiply(d, d))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), F.try_add)
+    found = store(vectors.select("vec_id", deviation.alias("deviation"), whitened("vector", model).alias("parts")), "whitened")
+    kept = model.directions.shape[1]
+    explained = F.array(*[F.lit(float(v / model.variances.sum())) for v in model.variances[:kept]]).cast("array<double>")
+    error = F.lit(identity_error(found, "parts", kept)).cast("double")
+    rows = found.select("vec_id", "deviation", F.posexplode("parts").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        error.alias("identity_error"),
+    )
