@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from intakeflow.functions.text import nino_key
@@ -49,3 +49,25 @@ def check_claimants(checks: DataFrame, claimants: DataFrame) -> DataFrame:
             "within_threshold": F.when(F.col("found") & earnings.isNotNull(), F.when(earnings <= F.col("threshold"), "Y").otherwise("N")),
         }
     ).drop("_nino_key")
+
+
+ANSWERS = ("account_number", "balance", "closed_on")
+
+
+def lookup_versions(requests: DataFrame, versions: DataFrame, at: str = "received_at") -> DataFrame:
+    """Match requests with a ``nino`` to the account extract as it stood at the time in the column ``at``.
+
+    ``versions`` holds a row for every change of the extract.  A version is in
+    force from its ``changed_at`` until that of the NINO's next one; of several
+    changes at one time the last loaded counts.  ``found`` is false, and the
+    account's columns are null, without a version or after a removal.
+    """
+    later = Window.partitionBy("nino").orderBy("changed_at", "version_id")
+    spans = versions.select(F.col("nino").alias("_key"), "removed", *ANSWERS, F.col("changed_at").alias("_from"), F.lead("changed_at").over(later).alias("_until"))
+    in_force = (F.col("_from") <= F.col(at)) & (F.col("_until").isNull() | (F.col(at) < F.col("_until")))
+    keyed = requests.where(F.col("nino").isNotNull()).join(spans, (F.col("nino") == F.col("_key")) & in_force, "left").drop("_key", "_from", "_until")
+    found = F.coalesce(~F.col("removed"), F.lit(False))
+    keyed = keyed.withColumn("found", found)
+    keyed = keyed.withColumns({name: F.when(F.col("found"), F.col(name)) for name in ANSWERS}).drop("removed")
+    keyless = requests.where(F.col("nino").isNull()).withColumn("found", F.lit(False))
+    return keyed.unionByName(keyless, allowMissingColumns=True)

@@ -38,6 +38,12 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(v for v, complete in _versions(spark, table_dir).items() if complete)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has written itself and no longer needs."""
+    folder, fs = _fs(spark, path)
+    fs.delete(folder, True)
+
+
 def read_current(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """The newest committed version of the table, or an empty table of ``schema``."""
     versions = committed_versions(spark, table_dir)
@@ -46,13 +52,18 @@ def read_current(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{table_dir}/v={versions[-1]}")
 
 
+def next_version(spark: SparkSession, *table_dirs: str) -> int:
+    """A number that no version of these tables has, complete or not."""
+    return max((v for table_dir in table_dirs for v in _versions(spark, table_dir)), default=-1) + 1
+
+
 def commit(df: DataFrame, table_dir: str) -> DataFrame:
     """Write ``df`` as the next version of the table and return the stored rows.
 
     What a stopped load has left is passed over, not removed.
     """
     spark = df.sparkSession
-    target = f"{table_dir}/v={max(_versions(spark, table_dir), default=-1) + 1}"
+    target = f"{table_dir}/v={next_version(spark, table_dir)}"
     df.write.mode("error").parquet(target)
     return spark.read.schema(df.schema).parquet(target)
 

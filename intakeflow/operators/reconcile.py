@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from intakeflow.functions.json import json_type, parse_json_exact
 from intakeflow.functions.text import mask_ninos
-from intakeflow.operators.replies import decode_responses, top_level_string
+from intakeflow.sources.tables import distinct_by_request
 
 # Alert subjects per operation.
 SUBJECTS = {
@@ -52,22 +52,40 @@ def call_requests(df: DataFrame, operation: str | None = None) -> DataFrame:
     return out.select(*CALL_COLUMNS)
 
 
-def reply_columns(replies: DataFrame) -> DataFrame:
-    """Replies renamed for pairing with calls."""
-    return replies.select(
+def reply_fields(replies: DataFrame) -> DataFrame:
+    """Replies renamed for pairing with calls, with all that the decision tables read from their bodies.
+
+    Other columns stay.  Each body is parsed once.  Columns that a job does not use are never
+    worked out, so a job that needs no body moves none.
+    """
+    doc = F.col("_doc")
+
+    def text(value: Column) -> Column:
+        return F.when(json_type(value) == "string", F.try_variant_get(value, "$", "string"))
+
+    def member(of: Column, name: str) -> Column:
+        return F.try_variant_get(of, f"$.{name}", "variant")
+
+    error = member(doc, "error")
+    named = replies.withColumn("_doc", parse_json_exact(F.col("body"))).select(
         "request_id",
         F.col("status").alias("reply_status"),
         F.col("body").alias("reply_body"),
         F.col("exception").alias("reply_exception"),
-        F.col("elapsed_ns"),
+        "elapsed_ns",
         F.lit(True).alias("has_reply"),
+        doc.isNotNull().alias("_reply_is_json"),
+        text(member(doc, "accountNumber")).alias("_account_number"),
+        text(member(doc, "ucClaimant")).alias("_uc_claimant"),
+        text(member(doc, "withinThreshold")).alias("_within"),
+        json_type(member(error, "errorMessageId")).alias("_err_id_kind"),
+        text(member(error, "errorMessageId")).alias("_err_id"),
+        text(member(error, "errorMessage")).alias("_err_msg"),
+        text(member(error, "errorDetail")).alias("_err_detail"),
+        *[c for c in replies.columns if c not in ("request_id", "status", "body", "exception", "elapsed_ns")],
     )
-
-
-def join_replies(calls: DataFrame, replies: DataFrame) -> DataFrame:
-    """Left-join calls to their (deduplicated) reply; ``has_reply`` marks calls that got one."""
-    joined = calls.join(reply_columns(replies), "request_id", "left")
-    return joined.withColumn("has_reply", F.coalesce(F.col("has_reply"), F.lit(False)))
+    ok_id = F.coalesce(F.col("_err_id_kind").isin("string", "void"), F.lit(True))
+    return named.withColumn("_err_ok", F.col("_err_msg").isNotNull() & F.col("_err_detail").isNotNull() & ok_id).drop("_err_id_kind")
 
 
 def _failure_text() -> Column:
@@ -161,45 +179,13 @@ def _claimant_cases() -> list[tuple[Column, dict]]:
     ]
 
 
-def _with_reply_fields(df: DataFrame) -> DataFrame:
-    """Parse reply bodies once and pull out what the decision tables read."""
-    staged = df.withColumn("_reply_doc", parse_json_exact(F.col("reply_body")))
-    staged = decode_responses(staged.withColumn("_account_body", F.col("reply_body")), "_account_body")
-    staged = staged.withColumnRenamed("account_number", "_account_number").drop("decode_error", "_account_body")
-    err = F.try_variant_get(F.col("_reply_doc"), "$.error", "variant")
-    staged = staged.withColumn("_err", err).withColumn("_err_type", json_type(F.col("_err")))
-
-    def member(name: str) -> tuple[Column, Column]:
-        value = F.try_variant_get(F.col("_err"), f"$.{name}", "variant")
-        kind = json_type(value)
-        return kind, F.when(kind == "string", F.try_variant_get(value, "$", "string"))
-
-    id_kind, id_text = member("errorMessageId")
-    staged = staged.withColumns(
-        {"_err_id_kind": id_kind, "_err_id": id_text, "_err_msg": member("errorMessage")[1], "_err_detail": member("errorDetail")[1]}
-    )
-    ok_id = F.col("_err_id_kind").isNull() | F.col("_err_id_kind").isin("string", "void")
-    staged = staged.withColumn(
-        "_err_ok",
-        (F.col("_err_type") == "object") & F.col("_err_msg").isNotNull() & F.col("_err_detail").isNotNull() & ok_id,
-    )
-    staged = staged.withColumns(
-        {
-            "_reply_is_json": F.col("_reply_doc").isNotNull(),
-            "_uc_claimant": top_level_string(F.col("reply_body"), "ucClaimant"),
-            "_within": top_level_string(F.col("reply_body"), "withinThreshold"),
-        }
-    )
-    return staged
-
-
 def settle_calls(calls: DataFrame, replies: DataFrame) -> DataFrame:
-    """Join calls (see :func:`call_requests`) to replies and settle them (see :func:`settle_joined`)."""
-    return settle_joined(join_replies(calls, replies))
+    """Join calls (see :func:`call_requests`) to replies, repeated deliveries or not, and settle them (see :func:`decide`)."""
+    return decide(calls.join(distinct_by_request(reply_fields(replies)), "request_id", "left"))
 
 
-def settle_joined(joined: DataFrame) -> DataFrame:
-    """Apply each operation's decision table to calls already paired with their reply columns.
+def decide(joined: DataFrame) -> DataFrame:
+    """Apply each operation's decision table to calls beside the fields of their reply (see :func:`reply_fields`).
 
     Adds ``outcome``, ``out_status``, ``account_number``, the failure triple
     (``error_message_id``, ``error_message``, ``error_detail``; "" kept apart
@@ -209,7 +195,7 @@ def settle_joined(joined: DataFrame) -> DataFrame:
     ``elapsed_ns``.
     A call with no reply row is a failed call with text "no reply".
     """
-    staged = _with_reply_fields(joined)
+    joined = joined.withColumn("has_reply", F.coalesce("has_reply", F.lit(False)))
     op = F.col("operation")
     per_op = {
         "create_account": _decide(_create_cases()),
@@ -223,12 +209,13 @@ def settle_joined(joined: DataFrame) -> DataFrame:
         for operation, decided in per_op.items():
             expr = F.when(op == operation, decided[name]) if expr is None else expr.when(op == operation, decided[name])
         columns[name] = expr
-    columns["provider_error"] = (op == "create_account") & (F.col("reply_status") == 400) & F.col("_err_ok")
-    helpers = [c for c in staged.columns if c.startswith("_")]
-    return staged.withColumns(columns).drop(*helpers)
+    columns["provider_error"] = F.coalesce((op == "create_account") & (F.col("reply_status") == 400) & F.col("_err_ok"), F.lit(False))
+    helpers = [c for c in joined.columns if c.startswith("_")]
+    return joined.withColumns(columns).drop(*helpers)
 
 
 CALL_LOG_COLUMNS = ["request_id", "operation", "received_at", "out_status", "counted_error", "alert", "elapsed_ns"]
+CALL_LOG_SCHEMA = "request_id BIGINT, operation STRING, received_at TIMESTAMP, out_status INT, counted_error BOOLEAN, alert STRING, elapsed_ns BIGINT"
 
 
 def call_log(settled: DataFrame) -> DataFrame:

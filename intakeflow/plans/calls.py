@@ -21,6 +21,7 @@ from intakeflow.operators.lookup import lookup_accounts as account_lookup
 from intakeflow.operators.lookup import query_nino
 from intakeflow.operators.reconcile import CALL_LOG_COLUMNS, call_requests, settle_calls
 from intakeflow.operators.replies import decode_responses as reply_numbers
+from intakeflow.operators.triage import materialize
 from intakeflow.operators.validate import utc_date
 from intakeflow.plans import inputs
 from intakeflow.schemas import APPLICATION_COLUMNS
@@ -102,7 +103,7 @@ def _intake_job(spark: SparkSession, tables_dir: str, operation: str, columns: l
     """Triage one intake operation, settle accepted requests and write submissions, quarantine and responses."""
     needed = [*inputs.CALL_INPUT, "error_message", "error_detail", *APPLICATION_COLUMNS]
     log = inputs.triaged(spark, tables_dir, columns=list(dict.fromkeys(needed)), operation=operation)
-    settled = settle_calls(call_requests(log.where(F.col("stage") == "accepted")), inputs.replies(spark, tables_dir))
+    settled = settle_calls(call_requests(log.where(F.col("stage") == "accepted")), inputs.reply_deliveries(spark, tables_dir))
     out = run_dir(spark, operation)
     with_payload(log.where(F.col("stage") == "accepted")).select("payload_json").write.mode("error").text(f"{out}/submissions")
     rejected = log.where(F.col("stage") != "accepted")
@@ -137,7 +138,7 @@ def account_query_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     queries = inputs.queries_log(spark, tables_dir)
     out = run_dir(spark, "account_query")
     flatten(queries).select("request_id", "resource", "name", "position", "value").write.mode("error").parquet(f"{out}/params")
-    settled = settle_calls(call_requests(queries, "query_account"), inputs.replies(spark, tables_dir))
+    settled = settle_calls(call_requests(queries, "query_account"), inputs.reply_deliveries(spark, tables_dir))
     settled.select("request_id", "resource", "out_status", "out_body").write.mode("error").parquet(f"{out}/responses")
     return spark.read.parquet(f"{out}/responses")
 
@@ -147,7 +148,7 @@ def claimant_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     checks = inputs.checks_log(spark, tables_dir)
     out = run_dir(spark, "claimant_check")
     claimant_request_table(checks).write.mode("error").json(f"{out}/requests")
-    settled = settle_calls(call_requests(checks, "claimant_check"), inputs.replies(spark, tables_dir))
+    settled = settle_calls(call_requests(checks, "claimant_check"), inputs.reply_deliveries(spark, tables_dir))
     settled.select(
         "request_id", "nino", "transaction_id", "threshold", "out_status", "uc_claimant", "within_threshold", "out_body"
     ).write.mode("error").parquet(f"{out}/responses")
@@ -168,7 +169,8 @@ def check_claimants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def call_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per operation: calls, counted errors, exact latency statistics and the mean's label."""
-    return metrics.call_metrics(inputs.settled_calls(spark, tables_dir)).select(
+    calls = materialize(inputs.settled_calls(spark, tables_dir).select("operation", "counted_error", "elapsed_ns"))
+    return metrics.call_metrics(calls).select(
         "operation", "calls", "counted_errors", "timed", "min_ns", "mean_ns", "max_ns", "p50_ns", "p95_ns", "p99_ns", "mean_label"
     )
 
@@ -235,6 +237,7 @@ def alert_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_call_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and operation: calls, counted errors, alerts and exact p50 / p95; written as a table."""
     calls = inputs.settled_calls(spark, tables_dir).withColumn("day", utc_date(F.col("received_at")))
+    calls = materialize(calls.select("day", "operation", "counted_error", "alert", "elapsed_ns"))
     base = calls.groupBy("day", "operation").agg(
         _count().alias("calls"),
         F.count_if(F.col("counted_error")).alias("counted_errors"),
@@ -376,9 +379,8 @@ def application_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People reaching each step: claimant check, application, acceptance, account."""
     log = inputs.triaged(spark, tables_dir, columns=inputs.CALL_INPUT)
     people = _people(spark, tables_dir, log).where(F.col("person").isNotNull())
-    creates = inputs.settled_calls(spark, tables_dir, log).where(
-        (F.col("operation") == "create_account") & F.col("outcome").isin("created", "already_existed")
-    ).select("request_id", F.lit(True).alias("_account"))
+    applications = call_requests(log.where((F.col("stage") == "accepted") & (F.col("operation") == "create_account")))
+    creates = settle_calls(applications, inputs.reply_deliveries(spark, tables_dir)).where(F.col("outcome").isin("created", "already_existed")).select("request_id", F.lit(True).alias("_account"))
     flagged = people.join(creates, "request_id", "left")
     op = F.col("operation")
     is_create = (op == "create_account") & (F.col("table_name") == "intake_requests")
@@ -452,7 +454,7 @@ def reply_latency_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     with a long elapsed time, a slow provider as long 200s.
     """
     timed = inputs.settled_calls(spark, tables_dir).where(F.col("elapsed_ns").isNotNull())
-    keyed = timed.select("operation", F.col("reply_status").alias("status"), "elapsed_ns")
+    keyed = materialize(timed.select("operation", F.col("reply_status").alias("status"), "elapsed_ns"))
     counts = keyed.groupBy("operation", "status").agg(_count().alias("calls"))
     pct = metrics.exact_percentiles(keyed, ["operation", "status"], "elapsed_ns", {"p50_ns": 0.5, "p95_ns": 0.95, "p99_ns": 0.99})
     return counts.join(pct, counts["operation"].eqNullSafe(pct["operation"]) & counts["status"].eqNullSafe(pct["status"]), "left").select(

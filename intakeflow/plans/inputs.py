@@ -75,6 +75,12 @@ def replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_requests(spark, tables_dir, "replies")
 
 
+def reply_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reply log as stored, repeated deliveries included, for settling calls."""
+    configure(spark)
+    return read_table(spark, tables_dir, "replies")
+
+
 def queries_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     return read_requests(spark, tables_dir, "account_queries")
@@ -108,11 +114,15 @@ def settled_operation(spark: SparkSession, tables_dir: str, operation: str) -> D
         calls = call_requests(checks_log(spark, tables_dir), operation)
     else:
         calls = call_requests(triaged(spark, tables_dir, columns=CALL_INPUT, operation=operation).where(F.col("stage") == "accepted"))
-    return settle_calls(calls, replies(spark, tables_dir))
+    return settle_calls(calls, reply_deliveries(spark, tables_dir))
 
 
 def settled_calls(spark: SparkSession, tables_dir: str, triaged_log: DataFrame | None = None) -> DataFrame:
-    """All calls settled against their replies, stored once for the reports that read them."""
+    """All calls settled against their replies.
+
+    Nothing is worked out or moved but the columns that the caller selects; a
+    caller that reads them several times stores them first.
+    """
     log = triaged_log if triaged_log is not None else triaged(spark, tables_dir, columns=CALL_INPUT)
     calls = call_table(log, queries_log(spark, tables_dir), checks_log(spark, tables_dir))
-    return materialize(settle_calls(calls, replies(spark, tables_dir)))
+    return settle_calls(calls, reply_deliveries(spark, tables_dir))

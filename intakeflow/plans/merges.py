@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from intakeflow.operators.export import export_submissions
 from intakeflow.operators.merge import commit, read_current, upsert
-from intakeflow.operators.reconcile import CALL_LOG_COLUMNS, call_requests, settle_calls
+from intakeflow.operators.pairing import arrivals, pair
+from intakeflow.operators.reconcile import CALL_LOG_COLUMNS, CALL_LOG_SCHEMA, call_requests, settle_calls
+from intakeflow.operators.triage import materialize
 from intakeflow.plans import inputs
 from intakeflow.schemas import APPLICATION_COLUMNS, TABLES
 from intakeflow.session import run_dir
-from intakeflow.sources.tables import distinct_by_request
+from intakeflow.sources.tables import distinct_by_request, read_table
 
 ACCEPTED_SCHEMA = "request_id BIGINT, operation STRING, received_at TIMESTAMP, nino STRING, payload_json STRING"
 
@@ -72,37 +74,54 @@ def account_register_merge(spark: SparkSession, tables_dir: str, table_dir: str
     return commit(register_from_ledger(ledger), f"{table}/register")
 
 
+UPDATE = ("operation", "nino", "received_at", "email")
+WAITING_UPDATES = (
+    "request_id BIGINT, call STRUCT<operation: STRING, nino: STRING, received_at: TIMESTAMP, email: STRING>, reply STRUCT<status: INT>"
+)
+LATEST_UPDATES = "nino STRING, email STRING, request_id BIGINT, received_at TIMESTAMP"
+
+
+def merge_email_updates(spark: SparkSession, table_dir: str, updates: DataFrame, others: DataFrame, replies: DataFrame) -> DataFrame:
+    """Load email changes and replies, whichever of a pair comes first, and return the latest successful change per NINO.
+
+    ``updates`` are accepted changes with an email, and ``others`` all further
+    requests of the load, whose replies are of no use here.  The changes are
+    written before the rows that still wait, so a load that stopped between
+    them can be run again.
+    """
+    ignored = others.select("request_id", *[F.lit(None).cast("timestamp" if c == "received_at" else "string").alias(c) for c in UPDATE])
+    rows = arrivals(updates.select("request_id", *UPDATE).union(ignored), replies, UPDATE, ("status",))
+    paired = materialize(pair(read_current(spark, f"{table_dir}/waiting", WAITING_UPDATES).union(rows)))
+    applied = paired.where("waiting = 0 and reply.status = 200").select("call.nino", "call.email", "request_id", "call.received_at")
+    known = read_current(spark, f"{table_dir}/updates", LATEST_UPDATES)
+    latest = commit(upsert(known, applied, ["nino"], F.struct("received_at", "request_id")), f"{table_dir}/updates")
+    commit(paired.where("waiting = 1").drop("waiting"), f"{table_dir}/waiting")
+    return latest
+
+
 def apply_email_updates(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """The account extract with each account's email replaced by its latest successful update.
 
     An update applies when it was accepted, got a 200 reply, carries an email
-    and its cleaned NINO (case-sensitive) has an account.  The result is
-    written as a new version of the account table; applying the same updates
-    again gives the same table.
+    and its cleaned NINO (case-sensitive) has an account.  The table keeps the
+    latest update of every NINO and all that wait for a reply, so updates and
+    replies may come in any number of loads, in any order and more than once.
     """
+    table = table_dir or run_dir(spark, "accounts_with_emails")
     log = inputs.triaged(spark, tables_dir, columns=[*inputs.CALL_INPUT, "email"])
-    settled = inputs.settled_calls(spark, tables_dir, log).where(
-        (F.col("operation") == "update_email") & (F.col("out_status") == 200)
-    ).select("request_id")
-    updates = log.where((F.col("operation") == "update_email") & (F.col("stage") == "accepted") & F.col("email").isNotNull())
-    applying = updates.join(settled, "request_id").select("request_id", "nino", "received_at", "email")
-    latest = applying.groupBy("nino").agg(
-        F.max_by(F.struct("email", "request_id"), F.struct("received_at", "request_id")).alias("_u")
-    )
-    accounts = inputs.extract(spark, tables_dir, "accounts")
-    merged = accounts.join(latest, "nino", "left").select(
+    applies = (F.col("operation") == "update_email") & (F.col("stage") == "accepted") & F.col("email").isNotNull()
+    others = log.where(~applies).select("request_id")
+    for name in ("account_queries", "claimant_checks"):
+        others = others.union(read_table(spark, tables_dir, name).select("request_id"))
+    latest = merge_email_updates(spark, table, log.where(applies), others, inputs.reply_deliveries(spark, tables_dir))
+    update = latest.select("nino", F.struct("email", "request_id").alias("_update"))
+    merged = inputs.extract(spark, tables_dir, "accounts").join(update, "nino", "left").select(
         "nino",
-        F.coalesce(F.col("_u.email"), F.col("email")).alias("email"),
-        F.col("_u").isNotNull().alias("updated"),
-        F.col("_u.request_id").alias("source_request_id"),
+        F.coalesce("_update.email", "email").alias("email"),
+        F.col("_update").isNotNull().alias("updated"),
+        F.col("_update.request_id").alias("source_request_id"),
     )
-    return commit(merged, table_dir or run_dir(spark, "accounts_with_emails"))
-
-
-CALL_SCHEMA = (
-    "request_id BIGINT, operation STRING, received_at TIMESTAMP, out_status INT, counted_error BOOLEAN, "
-    "alert STRING, elapsed_ns BIGINT"
-)
+    return commit(merged, f"{table}/accounts")
 
 
 def merge_calls(spark: SparkSession, table_dir: str, calls: DataFrame, replies: DataFrame) -> DataFrame:
@@ -114,7 +133,7 @@ def merge_calls(spark: SparkSession, table_dir: str, calls: DataFrame, replies:
     before the waiting replies, so a load that stopped between them can be run
     again.
     """
-    log = read_current(spark, f"{table_dir}/calls", CALL_SCHEMA)
+    log = read_current(spark, f"{table_dir}/calls", CALL_LOG_SCHEMA)
     waiting = read_current(spark, f"{table_dir}/waiting_replies", TABLES["replies"])
     answered = log.where(F.col("elapsed_ns").isNotNull()).select("request_id")
     known = call_requests(log.where(F.col("elapsed_ns").isNull()))

@@ -73,6 +73,11 @@ ACCOUNTS = _struct(
 # The agency's claimant extract, one row per NINO.
 CLAIMANTS = _struct(("nino", StringType()), ("earnings", DoubleType()), ("assessed_on", DateType()))
 
+REPLY_LOG = "request_id BIGINT, logged_at TIMESTAMP, status INT, body STRING, exception STRING, elapsed_ns BIGINT"
+ACCOUNT_VERSIONS = (
+    "version_id BIGINT, nino STRING, changed_at TIMESTAMP, removed BOOLEAN, account_number STRING, balance DOUBLE, closed_on DATE, email STRING"
+)
+
 TABLES = {
     "intake_requests": INTAKE_REQUESTS,
     "account_queries": ACCOUNT_QUERIES,
@@ -80,6 +85,8 @@ TABLES = {
     "replies": REPLIES,
     "accounts": ACCOUNTS,
     "claimants": CLAIMANTS,
+    "reply_log": REPLY_LOG,
+    "account_versions": ACCOUNT_VERSIONS,
 }
 
 # The request logs and the operations they carry.

@@ -1,107 +1,44 @@
 """Streaming call settlement: pair requests and replies as they arrive, count calls and alerts.
 
-Requests and replies arrive in any order, a reply even days after its
-request, so they are paired with a stream-stream join on request_id.  A call
-whose reply never comes is settled as "no reply" when the input is drained.
+Requests and replies arrive in any order, a reply even days after its request.
+Those that are not paired yet wait in a table (see
+:mod:`intakeflow.streaming.waiting`); a call still waiting when all input is
+read counts as one without a reply.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from intakeflow.operators.merge import commit
-from intakeflow.operators.reconcile import CALL_LOG_COLUMNS, call_requests, reply_columns, settle_calls, settle_joined
-from intakeflow.plans import inputs
-from intakeflow.session import configure, run_dir
-from intakeflow.sources.tables import is_directory
-from intakeflow.streaming.intake import triaged_stream
-from intakeflow.streaming.sources import distinct_deliveries, read_stream
+from intakeflow.operators.merge import commit, committed_versions
+from intakeflow.operators.pairing import logged_replies, pair, with_call_log
+from intakeflow.operators.reconcile import CALL_LOG_COLUMNS, CALL_LOG_SCHEMA
+from intakeflow.session import run_dir
+from intakeflow.streaming.sources import read_stream
+from intakeflow.streaming.waiting import arrival_stream, call_stream, keep_waiting, read_waiting
 
 
-def call_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests of the three logs as one stream of calls, each request once.
+def settle_stream(spark: SparkSession, tables_dir: str, out: str, after=None) -> tuple[DataFrame, DataFrame]:
+    """Settle what is new in the logs in the folder ``out``: all settled calls, and those that wait for a reply.
 
-    Intake requests are triaged on the way; a rejected one is no call and
-    carries a null operation (it is dropped when written, so no filter has
-    to reach into the triage rules).
+    ``after`` is called with each version of the table and its number.
     """
-    configure(spark)
-    intake = triaged_stream(spark, tables_dir)
-    intake = intake.withColumn("operation", F.when(F.col("stage") == "accepted", F.col("operation")))
-    queries = distinct_deliveries(read_stream(spark, tables_dir, "account_queries"))
-    checks = distinct_deliveries(read_stream(spark, tables_dir, "claimant_checks"))
-    return (
-        call_requests(intake)
-        .unionByName(call_requests(queries, "query_account"))
-        .unionByName(call_requests(checks, "claimant_check"))
-    )
-
-
-def settled_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Calls paired with their reply as soon as both have arrived, and settled.
-
-    Replies carry no event time, so the join keeps unpaired requests and
-    replies in its checkpointed state until their partner arrives.
-    """
-    replies = read_stream(spark, tables_dir, "replies").dropDuplicates(["request_id"])
-    joined = call_stream(spark, tables_dir).join(reply_columns(replies), "request_id", "inner")
-    return settle_joined(joined)
-
-
-def unanswered_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Calls with no reply in the whole reply log, settled as failed calls ("no reply")."""
-    log = inputs.triaged(spark, tables_dir, columns=inputs.CALL_INPUT)
-    calls = inputs.call_table(log, inputs.queries_log(spark, tables_dir), inputs.checks_log(spark, tables_dir))
-    replies = inputs.replies(spark, tables_dir)
-    missing = calls.join(replies.select("request_id"), "request_id", "left_anti")
-    return settle_calls(missing, replies.limit(0))
-
-
-def _batch_calls(batch: DataFrame) -> DataFrame:
-    """The settled calls of one micro-batch, stored so the filter on operation stays on stored rows."""
-    return batch.select(*CALL_LOG_COLUMNS).persist()
-
-
-def start_call_log(settled: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Append each micro-batch's settled calls to ``out_dir`` under its batch id (replaced on replay)."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = _batch_calls(batch)
-        try:
-            rows.where(F.col("operation").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-        finally:
-            rows.unpersist()
-
-    return settled.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    arrived = arrival_stream(call_stream(spark, tables_dir), logged_replies(read_stream(spark, tables_dir, "replies")))
+    query = keep_waiting(arrived, f"{out}/calls", f"{out}/checkpoint", lambda rows, _: with_call_log(pair(rows)), after)
+    query.awaitTermination()
+    settled, waiting = read_waiting(spark, f"{out}/calls", CALL_LOG_SCHEMA)
+    return settled, waiting.where(F.col("operation").isNotNull())
 
 
 def stream_reply_reconcile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Settle calls as requests and replies stream in; return them and, as "no reply", those still unanswered.
 
-    ``out_dir`` names the folder of an earlier run to go on with.  Unanswered
-    calls are kept apart, a new version in each run, so a call whose reply
-    comes later is in the log once.
+    ``out_dir`` names the folder of an earlier run to go on with.  A settled
+    call is never changed.
     """
-    out = out_dir or run_dir(spark, "stream_reply_reconcile")
-    query = start_call_log(settled_stream(spark, tables_dir), f"{out}/calls", f"{out}/checkpoint")
-    query.awaitTermination()
-    unanswered = commit(unanswered_calls(spark, tables_dir).select(*CALL_LOG_COLUMNS), f"{out}/unanswered")
-    if not is_directory(spark, f"{out}/calls"):
-        return unanswered
-    return spark.read.parquet(f"{out}/calls").select(*CALL_LOG_COLUMNS).unionByName(unanswered)
-
-
-def _merge_versions(spark: SparkSession, state_dir: str, batch_id: int, fresh: DataFrame, keys: list[str], merge: list) -> None:
-    """Fold a batch's partial aggregates into the state table; version ``batch_id`` is rewritten on replay."""
-    previous = f"{state_dir}/v={batch_id - 1}"
-    combined = fresh
-    if batch_id > 0:
-        if not is_directory(spark, previous):
-            raise FileNotFoundError(f"{previous} is missing; without it the totals would start again from zero")
-        combined = spark.read.parquet(previous).unionByName(fresh)
-    combined.groupBy(*keys).agg(*merge).write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
+    settled, unanswered = settle_stream(spark, tables_dir, out_dir or run_dir(spark, "stream_reply_reconcile"))
+    return settled.unionByName(unanswered).select(*CALL_LOG_COLUMNS)
 
 
 def counter_merge() -> list:
@@ -135,35 +72,23 @@ def alert_counts(calls: DataFrame) -> DataFrame:
     )
 
 
-def start_running_totals(settled: DataFrame, state_dir: str, checkpoint_dir: str, summarise, keys: list[str], merge: list) -> StreamingQuery:
-    """Keep running totals of the settled calls in versioned state tables, one version per micro-batch."""
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = _batch_calls(batch)
-        try:
-            fresh = summarise(rows.where(F.col("operation").isNotNull()))
-            _merge_versions(spark, state_dir, batch_id, fresh, keys, merge)
-        finally:
-            rows.unpersist()
-
-    return settled.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-
-
-def latest_version(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The newest version of a versioned state table."""
-    versions = spark.read.parquet(state_dir)
-    newest = versions.agg(F.max("v")).first()[0]
-    return versions.where(F.col("v") == newest).drop("v")
-
-
 def _running(spark: SparkSession, tables_dir: str, out: str, summarise, keys: list[str], merge: list) -> DataFrame:
     """Add what is new in the input to the running totals in ``out``, and publish them with the calls left unanswered."""
-    query = start_running_totals(settled_stream(spark, tables_dir), f"{out}/state", f"{out}/checkpoint", summarise, keys, merge)
-    query.awaitTermination()
-    streamed = latest_version(spark, f"{out}/state") if is_directory(spark, f"{out}/state") else None
-    drained = summarise(unanswered_calls(spark, tables_dir))
-    combined = drained if streamed is None else streamed.unionByName(drained)
+    totals = f"{out}/totals"
+
+    def fold(version: DataFrame, batch_id: int) -> None:
+        fresh = summarise(version.where("waiting = 0"))
+        if batch_id > 0:
+            if batch_id - 1 not in committed_versions(spark, totals):
+                raise FileNotFoundError(f"{totals}/v={batch_id - 1} is missing; without it the totals would start again from zero")
+            fresh = spark.read.parquet(f"{totals}/v={batch_id - 1}").unionByName(fresh)
+        fresh.groupBy(*keys).agg(*merge).write.mode("overwrite").parquet(f"{totals}/v={batch_id}")
+
+    _, unanswered = settle_stream(spark, tables_dir, out, fold)
+    combined = summarise(unanswered)
+    versions = committed_versions(spark, totals)
+    if versions:
+        combined = combined.unionByName(spark.read.parquet(f"{totals}/v={versions[-1]}"))
     return commit(combined.groupBy(*keys).agg(*merge), f"{out}/published")
 
 

@@ -69,3 +69,19 @@ def test_a_second_load_into_the_same_table_changes_nothing(spark, data_dir, job)
     table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
     first = sorted(map(str, job(spark, f"{data_dir}/sf0.001", table).collect()))
     assert first and first == sorted(map(str, job(spark, f"{data_dir}/sf0.001", table).collect()))
+
+
+def test_email_updates_split_over_loads_equal_one_load(spark, data_dir):
+    source, target = f"{data_dir}/sf0.01", tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    whole = sorted(map(str, merges.apply_email_updates(spark, source).collect()))
+    assert sum("updated=True" in r for r in whole) > 20
+    # Later requests come first, and half of the replies come a load before or after their requests.
+    loads = [("received_at >= '2024-06-01'", "request_id % 2 = 0"), ("received_at < '2024-06-01'", "request_id % 2 = 1"), ("true", "false")]
+    for i, (asked, answered) in enumerate(loads):
+        tables = f"{target}/load{i}"
+        for name in ("intake_requests", "account_queries", "claimant_checks", "replies", "accounts"):
+            rows = spark.read.parquet(f"{source}/{name}.parquet")
+            rows = rows if name == "accounts" else rows.where(answered if name == "replies" else asked)
+            rows.write.parquet(f"{tables}/{name}.parquet")
+        merged = merges.apply_email_updates(spark, tables, f"{target}/table")
+    assert sorted(map(str, merged.collect())) == whole
