@@ -16,13 +16,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from intakeflow.plans import calls, intake, merges, nightly
+from intakeflow.plans import calls, intake, merges, nightly, people
 from intakeflow.streaming import calls as call_streams
 from intakeflow.streaming import intake as intake_streams
 from intakeflow.streaming import lookup as account_streams
 from intakeflow.streaming import overdue
 
-MODULES = (intake, calls, merges, nightly, intake_streams, call_streams, account_streams, overdue)
+MODULES = (intake, calls, merges, nightly, people, intake_streams, call_streams, account_streams, overdue)
 
 
 def jobs() -> dict:

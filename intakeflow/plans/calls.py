@@ -314,7 +314,7 @@ def reply_extract_disagreements(spark: SparkSession, tables_dir: str) -> DataFra
     return joined.where(~same)
 
 
-def _people(spark: SparkSession, tables_dir: str, log: DataFrame | None = None) -> DataFrame:
+def people_of_requests(spark: SparkSession, tables_dir: str, log: DataFrame | None = None) -> DataFrame:
     """Every request of the three logs with its person key (NINO without white space, upper case)."""
     log = log if log is not None else inputs.triaged(spark, tables_dir, columns=inputs.CALL_INPUT)
     intake = log.select(
@@ -334,7 +334,7 @@ def _people(spark: SparkSession, tables_dir: str, log: DataFrame | None = None)
 
 def nino_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per person: applications, email changes, account queries, claimant checks, first and last time."""
-    people = _people(spark, tables_dir).where(F.col("person").isNotNull())
+    people = people_of_requests(spark, tables_dir).where(F.col("person").isNotNull())
     op = F.col("operation")
     return people.groupBy(F.col("person").alias("nino")).agg(
         F.count_if(op == "create_account").alias("creates"),
@@ -348,7 +348,7 @@ def nino_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def probe_traffic_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each request log taken by the monitoring NINO."""
-    people = _people(spark, tables_dir)
+    people = people_of_requests(spark, tables_dir)
     grouped = people.groupBy("table_name").agg(
         _count().alias("requests"), F.count_if(F.col("person") == PROBE_NINO).alias("probe_requests")
     )
@@ -378,7 +378,7 @@ def query_param_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def application_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People reaching each step: claimant check, application, acceptance, account."""
     log = inputs.triaged(spark, tables_dir, columns=inputs.CALL_INPUT)
-    people = _people(spark, tables_dir, log).where(F.col("person").isNotNull())
+    people = people_of_requests(spark, tables_dir, log).where(F.col("person").isNotNull())
     applications = call_requests(log.where((F.col("stage") == "accepted") & (F.col("operation") == "create_account")))
     creates = settle_calls(applications, inputs.reply_deliveries(spark, tables_dir)).where(F.col("outcome").isin("created", "already_existed")).select("request_id", F.lit(True).alias("_account"))
     flagged = people.join(creates, "request_id", "left")
@@ -460,3 +460,13 @@ def reply_latency_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.join(pct, counts["operation"].eqNullSafe(pct["operation"]) & counts["status"].eqNullSafe(pct["status"]), "left").select(
         counts["operation"], counts["status"], "calls", "p50_ns", "p95_ns", "p99_ns"
     )
+
+
+def account_query_latency_by_resource(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact p50 / p95 / p99 round-trip time of account queries per queried resource, to find slow endpoints."""
+    queries = inputs.queries_log(spark, tables_dir).select("request_id", "resource")
+    replies = inputs.replies(spark, tables_dir).select("request_id", "elapsed_ns")
+    timed = materialize(queries.join(replies, "request_id", "left").select("resource", "elapsed_ns"))
+    counts = timed.groupBy("resource").agg(_count().alias("queries"), F.count("elapsed_ns").alias("timed"), F.max("elapsed_ns").alias("max_ns"))
+    pct = metrics.exact_percentiles(timed, ["resource"], "elapsed_ns", {"p50_ns": 0.5, "p95_ns": 0.95, "p99_ns": 0.99})
+    return counts.join(pct, "resource", "left").select("resource", "queries", "timed", "p50_ns", "p95_ns", "p99_ns", "max_ns")

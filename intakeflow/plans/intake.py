@@ -231,3 +231,17 @@ def intake_payload_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     pct = exact_percentiles(sized, ["operation", "stage"], "bytes", {"p50_bytes": 0.5, "p95_bytes": 0.95})
     return base.join(pct, ["operation", "stage"], "left")
+
+
+def quarantine_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined requests per UTC week, operation and reason, to see which rules start failing after a caller changes.
+
+    The reasons are the broken contract items, the fields that could not be
+    decoded, or else the stage itself; a request with several counts under each.
+    """
+    stage = F.col("stage")
+    failures = F.transform("decode_failures", lambda f: F.concat_ws(":", f["path"], f["kind"]))
+    items = F.when(stage == "contract", F.col("contract_items")).when(stage == "decode", F.array_distinct(failures)).otherwise(F.array(stage))
+    week = F.to_date(F.date_trunc("week", utc_date(F.col("received_at"))))
+    log = inputs.triaged(spark, tables_dir, columns=["operation", "stage", "week", "items"], derived={"week": week, "items": items}).where("stage <> 'accepted'")
+    return log.select("week", "operation", F.explode("items").alias("item")).groupBy("week", "operation", "item").agg(F.count("*").alias("requests"))
