@@ -10,7 +10,7 @@ from intakeflow.llm.byte_bpe import bpe_decode, bpe_encode, read_ranks
 from intakeflow.llm.mixing import repeat_documents
 from intakeflow.llm.near_duplicates import keep_one_of_each_group
 from intakeflow.llm.secrets import mask_secrets, secret_spans
-from intakeflow.llm.storage import store
+from intakeflow.llm.storage import small_batches, store
 from intakeflow.llm.toxicity import toxicity_score
 
 
@@ -40,6 +40,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The token ids of every document, and whether they decode to its text."""
     ranks = read_ranks(queries.VOCABULARY)
+    small_batches(spark)
     encoded = docs.withColumn("tokens", bpe_encode(F.col("text"), ranks))
     same = bpe_decode(F.col("tokens"), ranks) == F.encode(F.coalesce("text", F.lit("")), "utf-8")
     return encoded.select("doc_id", "lang", "source", F.size("tokens").cast("long").alias("n_tokens"), "tokens", same.alias("decodes"))

@@ -19,15 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from intakeflow.llm.components import connected_components
 from intakeflow.llm.storage import store
 from intakeflow.llm.words import mix, owners, slices, word_hashes
+from intakeflow.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 BANDS = 32
 ROWS = 8
 REGISTERS = BANDS * ROWS
-SENT_NUMBERS = 4 << 20  # texts to compare with are sent to all tasks up to this many 32-bit numbers (16 MB), and shuffled beyond it
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,49 +134,76 @@ def overlap(a: Column, b: Column) -> Column:
     return common / (F.size(a) + F.size(b) - common)
 
 
-def _components(members: DataFrame, grams: DataFrame, similarity: float) -> DataFrame | None:
-    """The component of every document that is linked to another: ``node`` and ``component``; None without links.
+def _merge(members: DataFrame, merged: DataFrame) -> DataFrame:
+    """``members`` with the new component of each old one in ``merged``."""
+    return members.join(merged, "own", "left").withColumn("own", F.coalesce("_merged", "own")).drop("_merged")
+
+
+def _similar_to_rest(members: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
+    """All similar pairs of different components in which one document is outside the largest component of a bucket.
+
+    Texts that are similar share one of their rarest shingles: of all but a
+    share ``similarity`` of the longer text's, and of yet fewer of the shorter
+    text's.  So only texts with such a shingle in common are compared, and a
+    text with enough shingles of its own is compared with none.
+    """
+    sizes = members.groupBy("bucket", "own").agg(F.count("*").alias("size")).groupBy("bucket").agg(F.max_by("own", "size").alias("largest"))
+    outside = F.max(F.col("own") != F.col("largest")).alias("outside")
+    docs = store(members.join(sizes, "bucket").groupBy("doc", "own").agg(outside), "rest")
+    shown = grams.join(docs, "doc").select("doc", "own", "outside", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+    often = shown.groupBy("gram").agg(F.count("*").alias("often"))
+    ranked = shown.join(often, "gram").groupBy("doc", "own", "outside", "size").agg(F.array_sort(F.collect_list(F.struct("often", "gram"))).alias("grams"))
+    ranked = store(ranked.select("doc", "own", "outside", "size", "grams.gram"), "rare")
+
+    def rarest(share: float) -> Column:
+        return F.explode(F.slice("gram", F.lit(1), F.col("size") - F.ceil(F.col("size") * share - 1e-6).cast("int") + 1)).alias("gram")
+
+    longer = ranked.select("doc", "own", "outside", "size", rarest(similarity))
+    shorter = ranked.select(*[F.col(c).alias(f"other_{c}") for c in ("doc", "own", "outside", "size")], rarest(2 * similarity / (1 + similarity)))
+    in_order = F.struct("other_size", "other_doc") < F.struct(F.col("size").alias("other_size"), F.col("doc").alias("other_doc"))
+    near_size = F.col("other_size") >= F.col("size") * similarity - 1e-6
+    met = longer.join(shorter, "gram").where(in_order & near_size & (F.col("own") != F.col("other_own")) & (F.col("outside") | F.col("other_outside")))
+    return _similar(met.select("doc", "own", F.col("other_doc").alias("hub"), F.col("other_own").alias("hub_own")).distinct(), grams, similarity)
+
+
+def _similar(pairs: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
+    """Links between the components of the pairs (``doc``, ``hub``) that are similar."""
+    of_hub = grams.select(F.col("doc").alias("hub"), F.col("grams").alias("hub_grams"))
+    similar = pairs.join(grams, "doc").join(of_hub, "hub").where(overlap(F.col("grams"), F.col("hub_grams")) >= similarity)
+    return similar.select(F.col("own").alias("a"), F.col("hub_own").alias("b")).distinct()
+
+
+def _components(members: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
+    """The component of every document of ``members`` (``bucket``, ``doc``): columns ``node`` and ``component``.
 
     Documents are linked when they share a bucket and are similar.  The first
     pass compares every bucket's smallest document with the others, which joins
     most copies of a text; the second does so with about 16 drawn documents.
-    The third compares the documents that are still outside the largest
-    component of their bucket with all that no chain of links joins to them.  So copies need few comparisons, and no link between components is
-    missed.
+    After each, only links between components count, and only buckets that
+    hold several go on.  What is still apart then is compared by its rarest
+    shingles, so no link between components is missed and a large group is
+    never compared pair by pair.
     """
-    links = found = None
-    step = 0
+    found = members.select("doc").distinct().withColumn("own", F.col("doc"))
     members = members.withColumn("own", F.col("doc"))
-    while True:
-        parts = members.groupBy("bucket", "own").agg(F.count(F.lit(1)).alias("size"), F.min("doc").alias("least"))
-        sizes = parts.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.min("least").alias("least"), F.sum("size").alias("size"), F.max_by("own", "size").alias("largest"))
-        drawn = F.pmod(F.xxhash64("doc"), F.lit(1 << 30)) * F.col("size") < 16 * (1 << 30)
-        chosen = [F.col("doc") == F.col("least"), drawn, F.col("own") != F.col("largest")][min(step, 2)]
-        members = store(members.join(sizes.where("parts > 1"), "bucket").select("bucket", "doc", "own", chosen.alias("pivot")), "buckets")
+    drawn = F.pmod(F.xxhash64("doc"), F.lit(1 << 30)) * F.col("size") < 16 * (1 << 30)
+    for pivot in (F.col("doc") == F.col("least"), drawn, None):
+        sizes = members.groupBy("bucket").agg(F.min("own").alias("_a"), F.max("own").alias("_b"), F.min("doc").alias("least"), F.count("*").alias("size"))
+        members = store(members.join(sizes.where("_a <> _b"), "bucket").select("bucket", "doc", "own", "least", "size"), "buckets")
         if members.isEmpty():
-            return found
-        hubs = members.where("pivot").select("bucket", F.col("doc").alias("hub"), F.col("own").alias("hub_own"))
-        of_hub = grams.select(F.col("doc").alias("hub"), F.col("grams").alias("hub_grams"))
-        similar = overlap(F.col("grams"), F.col("hub_grams")) >= similarity
-        if step == 0:
-            # One pair for most documents, the same in most of its buckets.
-            pairs = members.join(hubs, "bucket").where("own <> hub_own").select("doc", "hub").distinct()
-            linked = pairs.join(grams, "doc").join(of_hub, "hub").where(similar)
+            break
+        if pivot is None:
+            links = _similar_to_rest(members, grams, similarity)
         else:
-            # Few documents are left, with many pairs: the join compares them and puts out the links alone.
-            right = store(hubs.join(of_hub, "hub").withColumnRenamed("bucket", "hub_bucket"), "hubs")
-            if (right.agg(F.sum(F.size("hub_grams") + 8)).first()[0] or 0) <= SENT_NUMBERS:
-                right = F.broadcast(right)
-            met = (F.col("bucket") == F.col("hub_bucket")) & (F.col("own") != F.col("hub_own")) & similar
-            linked = members.join(grams, "doc").join(right, met)
-        new = store(linked.select(F.greatest("doc", "hub").alias("a"), F.least("doc", "hub").alias("b")).distinct(), "links")
-        members = members.where("not pivot").select("bucket", "doc", "own")
-        if not new.isEmpty():
-            links = new if links is None else links.union(new)
-            found = connected_components(links)
-            members = members.drop("own").join(found.withColumnsRenamed({"node": "doc", "component": "own"}), "doc", "left")
-            members = members.withColumn("own", F.coalesce("own", "doc"))
-        step += 1
+            hubs = members.where(pivot).select("bucket", F.col("doc").alias("hub"), F.col("own").alias("hub_own"))
+            pairs = members.join(hubs, "bucket").where("own <> hub_own").select("doc", "own", "hub", "hub_own").distinct()
+            links = _similar(pairs, grams, similarity)
+        links = store(links, "links")
+        if not links.isEmpty():
+            merged = connected_components(links).withColumnsRenamed({"node": "own", "component": "_merged"})
+            members, found = _merge(members, merged), store(_merge(found, merged), "components")
+        members = members.select("bucket", "doc", "own")
+    return found.select(F.col("doc").alias("node"), F.col("own").alias("component"))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -205,8 +231,6 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     groups = _components(members, grams, similarity)
     out = described.join(classes, ["digest_a", "digest_b"], "left")
     out = out.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("copy_of", "doc_id")).alias("copy_of"))
-    if groups is None:
-        return out.select("doc_id", F.col("copy_of").alias("group_id"), "copy_of")
     joined = out.join(groups, F.col("copy_of") == F.col("node"), "left")
     return joined.select("doc_id", F.coalesce("component", "copy_of").alias("group_id"), "copy_of")
 

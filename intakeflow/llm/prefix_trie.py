@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intakeflow.llm.running import ADD, LATEST, XOR, running
 from intakeflow.llm.storage import store
+from intakeflow.operators.running import ADD, LATEST, XOR, running
 
 WORD = r"[^\x20\x09-\x0D]+"
 FIRST_BATCH = 8  # one conversation in so many founds the trie

@@ -17,7 +17,7 @@ from intakeflow.llm.near_duplicates import near_duplicate_groups
 from intakeflow.llm.repeated_passages import remove_repeated_passages
 from intakeflow.llm.secrets import find_secrets
 from intakeflow.llm.sharding import assign_shards
-from intakeflow.llm.storage import store
+from intakeflow.llm.storage import small_batches, store
 from intakeflow.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 from intakeflow.llm.url_filter import judge_urls
 from intakeflow.llm.vector_search import search_vectors
@@ -37,7 +37,7 @@ BLOCKED_URLS = ("example.com/en/", "net/es/", "net/fr/")
 
 
 def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    return small_batches(spark).read.parquet(table_path(tables_dir, name))
 
 
 def _fold(key: str, folds: int) -> Column:

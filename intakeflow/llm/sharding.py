@@ -12,8 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intakeflow.llm.running import ADD, running
 from intakeflow.llm.storage import store
+from intakeflow.operators.running import ADD, running
 
 
 def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:

@@ -14,6 +14,8 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 # A word is a run of ASCII letters and digits and of any non-ASCII characters.
 _IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
+_CHUNK = 1 << 16  # bytes hashed at a time
+
 _tables: dict[int, np.ndarray] = {}
 
 
@@ -21,7 +23,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     """``base`` to the powers 0 .. n-1 modulo 2^64."""
     table = _tables.get(base)
     if table is None or len(table) < n:
-        table = np.full(max(n, 1 << 21), base, np.uint64)
+        table = np.full(max(n, _CHUNK), base, np.uint64)
         table[0] = 1
         _tables[base] = np.cumprod(table, out=table)
     return table[:n]
@@ -65,9 +67,21 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     begins[1:] &= ~inside[:-1] | cut[1:n]
     ends[:-1] &= ~inside[1:] | cut[1:n]
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, n), out=sums[1:])
-    return mix((sums[stops] - sums[starts]) * _powers(_INVERSE, n)[starts]), starts, stops
+    # A word's hash is the sum of its bytes times rising powers, brought back to the power at its begin.
+    before, after, scale = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.uint64)
+    total = np.uint64(0)
+    for low in range(0, n, _CHUNK):
+        part = data[low : low + _CHUNK].astype(np.uint64) + np.uint64(1)
+        part *= _powers(_BASE, len(part))
+        part *= np.uint64(pow(_BASE, low, 1 << 64))
+        sums = np.r_[total, total + np.cumsum(part)]
+        total = sums[-1]
+        own = slice(*np.searchsorted(starts, (low, low + len(part))))
+        before[own] = sums[starts[own] - low]
+        scale[own] = _powers(_INVERSE, len(part))[starts[own] - low] * np.uint64(pow(_INVERSE, low, 1 << 64))
+        own = slice(*np.searchsorted(stops, (low + 1, low + len(part) + 1)))
+        after[own] = sums[stops[own] - low]
+    return mix((after - before) * scale), starts, stops
 
 
 def hash_runs(words: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from intakeflow.llm import prefix_trie, queries, running, sharding, whitening
+from intakeflow.llm import prefix_trie, queries, sharding, whitening
 from intakeflow.sources.tables import table_path
 
 
@@ -36,7 +36,6 @@ def _openings(conversations: dict[int, list[tuple[str, str]]]) -> set[tuple]:
 
 def test_openings_equal_those_of_a_plain_trie(spark, monkeypatch):
     monkeypatch.setattr(prefix_trie, "LONGEST_RUN", 4)
-    monkeypatch.setattr(running, "BLOCK_BITS", 3)
     rng = np.random.default_rng(5)
     made = {i: [("user", f"t{x} and more") for x in rng.integers(0, 2, rng.integers(1, 7))] for i in range(60)}
     made |= {100 + i: [("user", "again")] * i for i in range(1, 40)}  # each the beginning of the next
@@ -74,8 +73,7 @@ def test_shards_are_even_and_only_the_new_one_gains_rows(spark):
         before = now
 
 
-def test_slots_have_no_gaps_and_equal_keys_share_a_shard(spark, monkeypatch):
-    monkeypatch.setattr(running, "BLOCK_BITS", 2)
+def test_slots_have_no_gaps_and_equal_keys_share_a_shard(spark):
     rows = [(i % 40 if i % 7 else None, "x", i) for i in range(300)] + [(7, "y", i) for i in range(200)]
     table = spark.createDataFrame(rows, "doc_id long, shard string, slot int").repartition(5)
     got = sharding.assign_shards(table, ["doc_id"], 4).collect()
