@@ -178,24 +178,23 @@ def _components(members: DataFrame, grams: DataFrame, similarity: float) -> Data
 
     Documents are linked when they share a bucket and are similar.  The first
     pass compares every bucket's smallest document with the others, which joins
-    most copies of a text; the second does so with about 16 drawn documents.
-    After each, only links between components count, and only buckets that
+    most copies of a text; the second does so with one drawn at random.
+    After each pass, only links between components count, and only buckets that
     hold several go on.  What is still apart then is compared by its rarest
     shingles, so no link between components is missed and a large group is
     never compared pair by pair.
     """
     found = members.select("doc").distinct().withColumn("own", F.col("doc"))
     members = members.withColumn("own", F.col("doc"))
-    drawn = F.pmod(F.xxhash64("doc"), F.lit(1 << 30)) * F.col("size") < 16 * (1 << 30)
-    for pivot in (F.col("doc") == F.col("least"), drawn, None):
-        sizes = members.groupBy("bucket").agg(F.min("own").alias("_a"), F.max("own").alias("_b"), F.min("doc").alias("least"), F.count("*").alias("size"))
-        members = store(members.join(sizes.where("_a <> _b"), "bucket").select("bucket", "doc", "own", "least", "size"), "buckets")
+    for pivot in (F.min("doc"), F.min_by("doc", F.xxhash64("doc")), None):
+        several = members.groupBy("bucket").agg((F.min("own") != F.max("own")).alias("apart"), (F.min("doc") if pivot is None else pivot).alias("pivot"))
+        members = store(members.join(several.where("apart"), "bucket").select("bucket", "doc", "own", "pivot"), "buckets")
         if members.isEmpty():
             break
         if pivot is None:
             links = _similar_to_rest(members, grams, similarity)
         else:
-            hubs = members.where(pivot).select("bucket", F.col("doc").alias("hub"), F.col("own").alias("hub_own"))
+            hubs = members.where("doc = pivot").select("bucket", F.col("doc").alias("hub"), F.col("own").alias("hub_own"))
             pairs = members.join(hubs, "bucket").where("own <> hub_own").select("doc", "own", "hub", "hub_own").distinct()
             links = _similar(pairs, grams, similarity)
         links = store(links, "links")
