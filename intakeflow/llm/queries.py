@@ -124,11 +124,11 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from at most 20,000 labelled documents outside the test fold.
 
-    Which rows are used is settled on the ids, so the labels sent to all tasks are no more than that.
+    Which rows are used is settled on the ids, those with the smallest hashes, so every run learns from the same and the
+    labels sent to all tasks are no more than that.
     """
     usable = labels.where((_fold("doc_id", 3) != 1) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    share = TOXICITY_SAMPLE / max(usable.count(), 1)
-    drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).limit(TOXICITY_SAMPLE)
+    drawn = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TOXICITY_SAMPLE)
     return fit_toxicity(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), sample_rows=TOXICITY_SAMPLE)
 
 
