@@ -145,7 +145,9 @@ def _similar_to_rest(members: DataFrame, grams: DataFrame, similarity: float) ->
     Texts that are similar share one of their rarest shingles: of all but a
     share ``similarity`` of the longer text's, and of yet fewer of the shorter
     text's.  So only texts with such a shingle in common are compared, and a
-    text with enough shingles of its own is compared with none.
+    text with enough shingles of its own is compared with none.  Where the
+    first shingle that two texts share stands also limits how many more they
+    can share; pairs that cannot be similar for that reason are left out.
     """
     sizes = members.groupBy("bucket", "own").agg(F.count("*").alias("size")).groupBy("bucket").agg(F.max_by("own", "size").alias("largest"))
     outside = F.max(F.col("own") != F.col("largest")).alias("outside")
@@ -156,13 +158,16 @@ def _similar_to_rest(members: DataFrame, grams: DataFrame, similarity: float) ->
     ranked = store(ranked.select("doc", "own", "outside", "size", "grams.gram"), "rare")
 
     def rarest(share: float) -> Column:
-        return F.explode(F.slice("gram", F.lit(1), F.col("size") - F.ceil(F.col("size") * share - 1e-6).cast("int") + 1)).alias("gram")
+        return F.posexplode(F.slice("gram", F.lit(1), F.col("size") - F.ceil(F.col("size") * share - 1e-6).cast("int") + 1))
 
-    longer = ranked.select("doc", "own", "outside", "size", rarest(similarity))
-    shorter = ranked.select(*[F.col(c).alias(f"other_{c}") for c in ("doc", "own", "outside", "size")], rarest(2 * similarity / (1 + similarity)))
+    longer = ranked.select("doc", "own", "outside", "size", rarest(similarity).alias("place", "gram"))
+    others = [F.col(c).alias(f"other_{c}") for c in ("doc", "own", "outside", "size")]
+    shorter = ranked.select(*others, rarest(2 * similarity / (1 + similarity)).alias("other_place", "gram"))
     in_order = F.struct("other_size", "other_doc") < F.struct(F.col("size").alias("other_size"), F.col("doc").alias("other_doc"))
     near_size = F.col("other_size") >= F.col("size") * similarity - 1e-6
-    met = longer.join(shorter, "gram").where(in_order & near_size & (F.col("own") != F.col("other_own")) & (F.col("outside") | F.col("other_outside")))
+    most_common = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    can_be_similar = near_size & (most_common >= (F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-6)
+    met = longer.join(shorter, "gram").where(in_order & can_be_similar & (F.col("own") != F.col("other_own")) & (F.col("outside") | F.col("other_outside")))
     return _similar(met.select("doc", "own", F.col("other_doc").alias("hub"), F.col("other_own").alias("hub_own")).distinct(), grams, similarity)
 
 
