@@ -19,16 +19,18 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path``; none if it does not exist."""
+    root, fs = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()] if fs.exists(root) else []
+
+
 def _versions(spark: SparkSession, table_dir: str) -> dict[int, bool]:
     """Version numbers in ``table_dir``, and whether the write of each completed."""
-    root, fs = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return {}
     versions = {}
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+    for name in folders(spark, table_dir):
+        if name.startswith("v=") and name[2:].isdigit():
+            marker, fs = _fs(spark, f"{table_dir}/{name}/_SUCCESS")
             versions[int(name[2:])] = fs.exists(marker)
     return versions
 

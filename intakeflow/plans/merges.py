@@ -1,9 +1,10 @@
 """Merge jobs: keep accepted applications, the account register, account emails and the call log current.
 
-Each job loads its input once into a versioned table (see
-:mod:`intakeflow.operators.merge`) and returns the table's contents.  Name the
-table's folder as ``table_dir`` to go on with an existing table; without it a
-new one is made in the session's shared folder.
+Each job loads its input once into a lasting table and returns the table's
+contents.  The tables lie in hash buckets, and a load reads and rewrites only
+those that its rows fall into (see :mod:`intakeflow.operators.buckets`).  Name
+the table's folder as ``table_dir`` to go on with an existing table; without it
+a new one is made in the session's shared folder.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intakeflow.operators.buckets import BucketedTable
 from intakeflow.operators.export import export_submissions
 from intakeflow.operators.merge import commit, read_current, upsert
 from intakeflow.operators.pairing import arrivals, pair
@@ -28,7 +30,7 @@ def merge_accepted(spark: SparkSession, table_dir: str, triaged_batch: DataFrame
     """Insert a batch's accepted applications into the table keyed by request_id."""
     accepted = export_submissions(triaged_batch.where(F.col("stage") == "accepted"))
     rows = accepted.select("request_id", "operation", "received_at", "nino", "payload_json")
-    return commit(upsert(read_current(spark, table_dir, ACCEPTED_SCHEMA), rows, ["request_id"]), table_dir)
+    return BucketedTable(spark, table_dir, ACCEPTED_SCHEMA, ["request_id"]).merge(rows, ["request_id"]).read()
 
 
 def accepted_applications_merge(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -38,6 +40,7 @@ def accepted_applications_merge(spark: SparkSession, tables_dir: str, table_dir:
 
 
 LEDGER_SCHEMA = "request_id BIGINT, nino STRING, received_at TIMESTAMP, outcome STRING, account_number STRING, elapsed_ns BIGINT"
+REGISTER_SCHEMA = "nino STRING, account_number STRING, created BIGINT, existed BIGINT"
 
 
 def register_from_ledger(ledger: DataFrame) -> DataFrame:
@@ -56,7 +59,7 @@ def register_from_ledger(ledger: DataFrame) -> DataFrame:
 
 def merge_creations(spark: SparkSession, ledger_dir: str, settled: DataFrame) -> DataFrame:
     """Merge settled creations into the ledger; a call with a reply replaces the same call without one."""
-    return commit(upsert(read_current(spark, ledger_dir, LEDGER_SCHEMA), settled, ["request_id"], F.col("elapsed_ns").isNotNull()), ledger_dir)
+    return BucketedTable(spark, ledger_dir, LEDGER_SCHEMA, ["nino"]).merge(settled, ["request_id"], F.col("elapsed_ns").isNotNull()).read()
 
 
 def account_register_merge(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -65,13 +68,18 @@ def account_register_merge(spark: SparkSession, tables_dir: str, table_dir: str
     Calls are first merged into a ledger keyed by request_id, so a call is
     counted once however often it is merged, and one merged before its reply
     was there is replaced once it is; the register is the ledger summarised by
-    NINO.
+    NINO.  Both lie in buckets by NINO, and only those of the people in the
+    load are summarised again.  A load that stopped between the two is to be
+    run again.
     """
     table = table_dir or run_dir(spark, "account_register")
     calls = inputs.settled_operation(spark, tables_dir, "create_account")
-    rows = calls.select("request_id", "nino", "received_at", "outcome", "account_number", "elapsed_ns")
-    ledger = merge_creations(spark, f"{table}/ledger", rows)
-    return commit(register_from_ledger(ledger), f"{table}/register")
+    rows = materialize(calls.select("request_id", "nino", "received_at", "outcome", "account_number", "elapsed_ns"))
+    merge_creations(spark, f"{table}/ledger", rows)
+    ledger = BucketedTable(spark, f"{table}/ledger", LEDGER_SCHEMA, ["nino"])
+    register = BucketedTable(spark, f"{table}/register", REGISTER_SCHEMA, ["nino"], ledger.buckets)
+    changed = ledger.touched(rows)
+    return register.replace(register_from_ledger(ledger.read(changed)), changed).read()
 
 
 UPDATE = ("operation", "nino", "received_at", "email")
@@ -93,10 +101,9 @@ def merge_email_updates(spark: SparkSession, table_dir: str, updates: DataFrame,
     rows = arrivals(updates.select("request_id", *UPDATE).union(ignored), replies, UPDATE, ("status",))
     paired = materialize(pair(read_current(spark, f"{table_dir}/waiting", WAITING_UPDATES).union(rows)))
     applied = paired.where("waiting = 0 and reply.status = 200").select("call.nino", "call.email", "request_id", "call.received_at")
-    known = read_current(spark, f"{table_dir}/updates", LATEST_UPDATES)
-    latest = commit(upsert(known, applied, ["nino"], F.struct("received_at", "request_id")), f"{table_dir}/updates")
+    latest = BucketedTable(spark, f"{table_dir}/updates", LATEST_UPDATES, ["nino"]).merge(applied, ["nino"], F.struct("received_at", "request_id"))
     commit(paired.where("waiting = 1").drop("waiting"), f"{table_dir}/waiting")
-    return latest
+    return latest.read()
 
 
 def apply_email_updates(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -129,20 +136,23 @@ def merge_calls(spark: SparkSession, table_dir: str, calls: DataFrame, replies:
 
     A call without a reply is in the log as "no reply" and is settled again
     when its reply is loaded; a reply without a call waits in a table of its
-    own.  A call settled from a reply is left as it is.  The log is written
-    before the waiting replies, so a load that stopped between them can be run
-    again.
+    own.  A call settled from a reply is left as it is.  Only the buckets of
+    the log that hold a request of the load are read and rewritten.  The log is
+    written before the waiting replies, so a load that stopped between them can
+    be run again.
     """
-    log = read_current(spark, f"{table_dir}/calls", CALL_LOG_SCHEMA)
+    table = BucketedTable(spark, f"{table_dir}/calls", CALL_LOG_SCHEMA, ["request_id"])
+    changed = table.touched(calls, replies)
+    log = table.read(changed)
     waiting = read_current(spark, f"{table_dir}/waiting_replies", TABLES["replies"])
     answered = log.where(F.col("elapsed_ns").isNotNull()).select("request_id")
     known = call_requests(log.where(F.col("elapsed_ns").isNull()))
     open_calls = distinct_by_request(known.unionByName(calls)).join(answered, "request_id", "left_anti")
     open_replies = distinct_by_request(waiting.unionByName(replies.select(*waiting.columns))).join(answered, "request_id", "left_anti")
     settled = settle_calls(open_calls, open_replies).select(*CALL_LOG_COLUMNS)
-    merged = commit(upsert(log, settled, ["request_id"], F.col("elapsed_ns").isNotNull()), f"{table_dir}/calls")
-    commit(open_replies.join(merged.select("request_id"), "request_id", "left_anti"), f"{table_dir}/waiting_replies")
-    return merged
+    merged = table.replace(upsert(log, settled, ["request_id"], F.col("elapsed_ns").isNotNull()), changed)
+    commit(open_replies.join(merged.read(changed).select("request_id"), "request_id", "left_anti"), f"{table_dir}/waiting_replies")
+    return merged.read()
 
 
 def call_log_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:

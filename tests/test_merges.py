@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from intakeflow.operators.buckets import BucketedTable
 from intakeflow.operators.merge import commit, committed_versions, read_current, upsert
 from intakeflow.plans import calls, inputs, merges
 
@@ -35,6 +36,26 @@ def test_stopped_load_is_ignored_and_rerun_is_a_no_op(spark):
     assert committed_versions(spark, table) == [0, 2]
 
 
+def test_a_load_writes_only_the_buckets_that_it_touches(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    first = spark.range(500).selectExpr("id", "concat('v', id) value", "id % 2 = 0 has_reply")
+    table = BucketedTable(spark, folder, SCHEMA, ["id"], buckets=16).merge(first, ["id"])
+    before = dict(table.loads)
+    assert sorted(before) == list(range(16)) and sorted(table.read().collect()) == sorted(first.collect())
+    # A load that stopped before its list of buckets was written leaves rows that count for nothing.
+    os.makedirs(f"{folder}/rows/v=1/_bucket=3")
+    late = spark.createDataFrame([(7, "late", True), (None, "no id", True)], SCHEMA)
+    table = BucketedTable(spark, folder, SCHEMA, ["id"]).merge(late, ["id"], F.col("has_reply"))
+    changed = table.touched(late)
+    assert {b for b in table.loads if table.loads[b] != before[b]} == changed and len(changed) <= 2
+    assert set(os.listdir(f"{folder}/rows/v=2")) >= {f"_bucket={b}" for b in changed}
+    assert {r.id: r.value for r in table.read().collect()} == {i: "late" if i == 7 else f"v{i}" for i in range(500)} | {None: "no id"}
+    # A bucket whose last row goes is no longer listed, and an empty load changes nothing.
+    emptied = table.replace(first.limit(0), changed)
+    assert emptied.loads.keys() == table.loads.keys() - changed
+    assert emptied.merge(first.limit(0), ["id"]).loads == emptied.loads
+
+
 def test_call_log_upsert_equals_call_log(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     upserted = sorted(tuple(r) for r in merges.call_log_upsert(spark, tables).collect())
