@@ -2,13 +2,13 @@
 
 Queries and data are both indexed.  Every node of a tree has a centre and a
 radius that covers its vectors, so a pair of nodes bounds the score of every
-pair of vectors below it.  A pair is skipped when that bound is less than the
-worst score that each query of the group already has in its list.
+pair of vectors below it.  Both trees are descended together, the most
+promising pairs first.  A pair is left out, with all below it, when its bound
+is less than the worst score in the lists of the queries below its node.
 """
 
 from __future__ import annotations
 
-import heapq
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -16,22 +16,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LEAF = 64
+LEAF = 128
 
 
 @dataclass
 class Node:
-    """Vectors ``rows`` of a matrix within ``radius`` of ``centre``."""
+    """Vectors ``rows`` of a matrix within ``radius`` of ``centre``, none longer than ``longest``.
+
+    For queries, ``worst`` is the lowest score that ends the list of one of them.
+    """
 
     rows: np.ndarray
     centre: np.ndarray
     radius: float
+    longest: float
     children: list[Node] = field(default_factory=list)
+    worst: float = -np.inf
 
 
 def _node(points: np.ndarray, rows: np.ndarray) -> Node:
     centre = points[rows].mean(axis=0)
-    return Node(rows, centre, float(np.sqrt(((points[rows] - centre) ** 2).sum(axis=1).max())))
+    lengths = np.linalg.norm(points[rows], axis=1)
+    return Node(rows, centre, float(np.linalg.norm(points[rows] - centre, axis=1).max()), float(lengths.max()))
 
 
 def cover_tree(points: np.ndarray, rows: np.ndarray | None = None) -> Node:
@@ -62,52 +68,65 @@ def _halves(points: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
     return [rows[order[: len(rows) // 2]], rows[order[len(rows) // 2 :]]]
 
 
-def _bound(a: Node, b: Node) -> float:
-    """No vector of ``a`` has a larger inner product with one of ``b``."""
-    size_a, size_b = float(np.linalg.norm(a.centre)), float(np.linalg.norm(b.centre))
-    bound = float(a.centre @ b.centre) + a.radius * size_b + b.radius * size_a + a.radius * b.radius
-    return bound + 1e-9 * (size_a + a.radius) * (size_b + b.radius)  # for rounding
+def _bounds(group: Node, nodes: list[Node]) -> np.ndarray:
+    """For each of ``nodes``, a score that no vector of it exceeds with any query of ``group``."""
+    centres = np.array([n.centre for n in nodes])
+    radii, longest = np.array([(n.radius, n.longest) for n in nodes]).T
+    own, sizes = np.linalg.norm(group.centre), np.linalg.norm(centres, axis=1)
+    by_place = centres @ group.centre + group.radius * sizes + radii * own + group.radius * radii
+    for_rounding = 1e-9 * (own + group.radius) * (sizes + radii)
+    return np.minimum(by_place, group.longest * longest) + for_rounding
 
 
-def largest_products(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` best rows of ``data`` for each query: ids and scores, ties to smaller ids; id -1 fills short lists.
+class Search:
+    """The lists of the ``k`` best rows of ``data`` for each query: ``ids`` and ``scores``, ties to smaller ids.
 
-    A query does not find the row of its own id.
+    Id -1 and an infinitely low score fill short lists.  A query does not find
+    the row of its own id.  ``products`` counts the scores computed.
     """
-    best = np.full((len(queries), k), -np.inf)
-    ids = np.full((len(queries), k), -1, np.int64)
-    if not len(queries) or not len(data):
-        return ids, best
-    root = cover_tree(data)
-    groups = [cover_tree(queries)]
-    while groups:
-        group = groups.pop()
+
+    def __init__(self, queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_ids: np.ndarray, k: int):
+        self.queries, self.query_ids, self.data, self.data_ids, self.k = queries, query_ids, data, data_ids, k
+        self.lengths = np.linalg.norm(queries, axis=1)
+        self.scores = np.full((len(queries), k), -np.inf)
+        self.ids = np.full((len(queries), k), -1, np.int64)
+        self.products = 0
+        if len(queries) and len(data):
+            self._meet(cover_tree(queries), cover_tree(data))
+        self.ids[np.isneginf(self.scores)] = -1
+
+    def _meet(self, group: Node, node: Node) -> None:
+        """Search the data below ``node`` for all queries below ``group``."""
+        if not group.children and not node.children:
+            return self._compare(group, node)
+        parts = node.children or [node]
+        for own in group.children or [group]:
+            bounds = _bounds(own, parts)
+            for i in np.argsort(-bounds):
+                if bounds[i] < own.worst:
+                    break  # the parts left have lower bounds still
+                self._meet(own, parts[i])
         if group.children:
-            groups += group.children
-            continue
-        own = group.rows
-        heap, number = [(-_bound(group, root), 0, root)], 0
-        while heap:
-            bound, _, node = heapq.heappop(heap)
-            if -bound < best[own, -1].min():
-                break  # the pairs left have lower bounds still
-            if node.children:
-                for child in node.children:
-                    number += 1
-                    heapq.heappush(heap, (-_bound(group, child), number, child))
-                continue
-            for start in range(0, len(node.rows), 4096):
-                rows = node.rows[start : start + 4096]
-                scores = queries[own] @ data[rows].T
-                scores[query_ids[own][:, None] == data_ids[rows]] = -np.inf
-                better = np.flatnonzero((scores >= best[own, -1:]).any(axis=1))
-                who = own[better]
-                merged = np.hstack([best[who], scores[better]])
-                names = np.hstack([ids[who], np.broadcast_to(data_ids[rows], (len(who), len(rows)))])
-                order = np.lexsort((names, -merged), axis=1)[:, :k]
-                best[who], ids[who] = np.take_along_axis(merged, order, 1), np.take_along_axis(names, order, 1)
-    ids[np.isneginf(best)] = -1
-    return ids, best
+            group.worst = min(own.worst for own in group.children)
+
+    def _compare(self, group: Node, node: Node) -> None:
+        """Score the vectors of two leaves, for those queries whose list can still change."""
+        most = self.queries[group.rows] @ node.centre + self.lengths[group.rows] * node.radius
+        most += 1e-9 * self.lengths[group.rows] * (np.linalg.norm(node.centre) + node.radius)
+        own = group.rows[most >= self.scores[group.rows, -1]]
+        step = max(1, (1 << 18) // max(1, len(own)))  # equal vectors can make a leaf large
+        for start in range(0, len(node.rows) if len(own) else 0, step):
+            rows = node.rows[start : start + step]
+            scores = self.queries[own] @ self.data[rows].T
+            self.products += scores.size
+            scores[self.query_ids[own][:, None] == self.data_ids[rows]] = -np.inf
+            better = np.flatnonzero((scores >= self.scores[own, -1:]).any(axis=1))
+            who = own[better]
+            merged = np.hstack([self.scores[who], scores[better]])
+            names = np.hstack([self.ids[who], np.broadcast_to(self.data_ids[rows], (len(who), len(rows)))])
+            order = np.lexsort((names, -merged), axis=1)[:, : self.k]
+            self.scores[who], self.ids[who] = np.take_along_axis(merged, order, 1), np.take_along_axis(names, order, 1)
+        group.worst = float(self.scores[group.rows, -1].min())
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -142,9 +161,9 @@ def search_vectors(queries: DataFrame, data: DataFrame, k: int, data_block: int
         (query_ids, a), (data_ids, b) = _matrix(left), _matrix(right)
         width = max(a.shape[1], b.shape[1])
         a, b = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (a, b))
-        ids, scores = largest_products(a, query_ids, b, data_ids, k)
-        found = np.isfinite(scores)
-        return pa.table({"query_id": np.repeat(query_ids, found.sum(axis=1)), "vec_id": ids[found], "score": scores[found]})
+        best = Search(a, query_ids, b, data_ids, k)
+        found = np.isfinite(best.scores)
+        return pa.table({"query_id": np.repeat(query_ids, found.sum(axis=1)), "vec_id": best.ids[found], "score": best.scores[found]})
 
     left = dealt(queries, "q", query_blocks, "d", data_blocks).groupBy("q", "d")
     right = dealt(data, "d", data_blocks, "q", query_blocks).groupBy("q", "d")
