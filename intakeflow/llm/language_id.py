@@ -67,11 +67,12 @@ def _cluster(vectors: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarray
 
 
 def fit_languages(labelled: DataFrame, rows_per_language: int = 1500, clusters: int = 4, rejected_share: float = 0.01) -> LanguageModel:
-    """Learn from ``labelled`` (columns ``text`` and ``lang``; rows where either is null are left out).
+    """Learn from ``labelled`` (columns ``doc_id``, ``text`` and ``lang``; rows where one of the last two is null are left out).
 
     Document frequencies count every row.  Centroids are fitted to a sample
     of about ``rows_per_language`` rows of each language, one language to a
-    task.  A centroid accepts the cosines that all but ``rejected_share`` of
+    task; they are drawn by doc_id, so that copies of a text are not drawn
+    together.  A centroid accepts the cosines that all but ``rejected_share`` of
     its sample reach.  Without any row the model has no language.
     """
 
@@ -92,7 +93,7 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 1500, clusters:
             cells = np.append(np.arange(DIMENSIONS), -1)
             yield pa.record_batch({"lang": [lang] * len(cells), "cell": cells, "texts": np.append(counts, rows)})
 
-    rows = labelled.where("text is not null and lang is not null").select("text", "lang")
+    rows = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     counted = rows.mapInArrow(frequencies, "lang string, cell long, texts long").groupBy("lang", "cell").agg(F.sum("texts").alias("texts")).toPandas()
     sizes = counted[counted["cell"] == -1].set_index("lang")["texts"].to_dict()
     if not sizes:
@@ -110,7 +111,7 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 1500, clusters:
         return pa.table({"lang": [key[0].as_py()] * len(found), "centroid": pa.array(found.astype(np.float32).tolist(), pa.list_(pa.float32())), "accepts": least})
 
     share = F.create_map(*[F.lit(x) for lang, n in sorted(sizes.items()) for x in (lang, min(1.0, rows_per_language / n))])
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.element_at(share, F.col("lang")) * (1 << 30)
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < F.element_at(share, F.col("lang")) * (1 << 30)
     fitted = rows.where(drawn).groupBy("lang").applyInArrow(centroids, "lang string, centroid array<float>, accepts double").toPandas()
     fitted = fitted.sort_values(["lang", "accepts"])
     vectors = np.array(fitted["centroid"].tolist(), np.float32).reshape(len(fitted), DIMENSIONS)
