@@ -24,6 +24,7 @@ from intakeflow.llm.vector_search import search_vectors
 from intakeflow.llm.whitening import fit_whitening, identity_error, usable, whitened
 from intakeflow.sources.tables import table_path
 
+REPEATED_LINE_WORDS = 8  # shorter lines, such as "And.", recur without being copied
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 TOXIC_FROM = 0.7
 TOXICITY_SAMPLE = 20_000
@@ -58,8 +59,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines, and the passages of 25 words or more, that an earlier one has, and where they were."""
-    return remove_repeated_passages(read_corpus(spark, tables_dir, "documents"), whole_lines=True)
+    """Every document without the lines of 8 words or more, and the passages of 25, that an earlier one has, and where they were."""
+    return remove_repeated_passages(read_corpus(spark, tables_dir, "documents"), line_words=REPEATED_LINE_WORDS)
 
 
 def version_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ ones lose it.  To compare every passage of every document would take a row per
 word, so a sample of shorter runs of words is compared first.  It holds at
 least one run of each passage, always the same one, and only passages whose run
 is in several documents are compared themselves.  Whole lines can be compared
-too, however short they are.
+too, from a shorter length on.
 """
 
 from __future__ import annotations
@@ -34,11 +34,11 @@ class Passages:
     Passage i begins at word i.  ``digests`` identifies it and ``samples`` the
     run of words that stands for it; where ``whole`` is false, the text ends
     before the passage does.  ``lines`` has the first and last-plus-one word of
-    each line with words, and ``line_digests`` identifies these; both are empty
-    unless ``with_lines``.
+    each line of at least ``line_words`` words, and ``line_digests`` identifies
+    these; both are empty where ``line_words`` is None.
     """
 
-    def __init__(self, texts: pa.Array, length: int, with_lines: bool):
+    def __init__(self, texts: pa.Array, length: int, line_words: int | None):
         data, offsets = text_bytes(texts)
         words, starts, stops = hash_words(_LOWER[data], offsets)
         self.bounds = np.searchsorted(starts, offsets)
@@ -53,10 +53,11 @@ class Passages:
         runs = hash_runs(words, places, places + short)
         self.samples = sliding_window_view(runs, length - short + 1).min(axis=1) if len(self.digests) else self.digests
         self.lines = np.zeros((0, 2), np.int64)
-        if with_lines and len(words):
+        if line_words is not None and len(words):
             ended = np.r_[0, np.cumsum(_LINE_END[data])]
             first = np.flatnonzero(np.r_[True, (self.text[1:] != self.text[:-1]) | (ended[starts[1:]] > ended[stops[:-1]])])
-            self.lines = np.column_stack([first, np.r_[first[1:], len(words)]])
+            stop = np.r_[first[1:], len(words)]
+            self.lines = np.column_stack([first, stop])[stop - first >= line_words]
         self.line_digests = hash_runs(words, self.lines[:, 0], self.lines[:, 1])
 
     def distinct(self, digests: np.ndarray, chosen: np.ndarray, chosen_lines: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
@@ -79,28 +80,28 @@ def _is_known(digests: np.ndarray, known: pa.ListScalar) -> np.ndarray:
     return np.isin(digests.view(np.int64), known.values.to_numpy(zero_copy_only=False))
 
 
-def _sampled(length: int, with_lines: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _sampled(length: int, line_words: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """For mapInArrow: the runs of words that stand for the passages of each document, and its lines."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, done = batch.column("doc_id").to_numpy(zero_copy_only=False), 0
             for texts in slices(batch.column("text")):
-                found = Passages(texts, length, with_lines)
+                found = Passages(texts, length, line_words)
                 yield found.distinct(found.samples, found.whole, np.ones(len(found.lines), bool), ids[done:])
                 done += len(texts)
 
     return sample
 
 
-def _candidates(length: int, with_lines: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _candidates(length: int, line_words: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """For mapInArrow: the passages of each document whose run of words is ``known`` to be in several, and such lines."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, done = batch.column("doc_id").to_numpy(zero_copy_only=False), 0
             for texts in slices(batch.column("text")):
-                found = Passages(texts, length, with_lines)
+                found = Passages(texts, length, line_words)
                 chosen, lines = found.whole.copy(), np.zeros(len(found.lines), bool)
                 for i in range(len(texts)):
                     own = slice(found.bounds[i], found.bounds[i + 1])
@@ -127,7 +128,7 @@ def _repeated_words(digests: np.ndarray, again: np.ndarray, n_words: int, length
     return np.cumsum(change)[:n_words] > 0
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 25, whole_lines: bool = False) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_words: int = 25, line_words: int | None = None) -> DataFrame:
     """Each row of ``docs`` (columns ``doc_id`` and ``text``; others are left out) without passages that an earlier document has.
 
     Returns ``doc_id``, ``text`` (what is kept) and ``removed``: the spans cut
@@ -135,8 +136,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 25, whole_lines:
     character can be traced back.  Earlier means a smaller doc_id, or the same
     text further up.  Every passage of at least ``min_words`` words in a row
     goes, wherever it begins and ends; shorter ones, such as stock phrases,
-    stay.  With ``whole_lines``, each later copy of a line goes too, whatever
-    its length.  Null texts stay null, empty ones empty.  Rows without doc_id lose
+    stay.  With ``line_words``, each later copy of a whole line of at least so
+    many words goes too; 1 takes even lines such as ``And.``.  Null texts stay null, empty ones empty.  Rows without doc_id lose
     only what they repeat themselves, and rows that repeat a doc_id count as
     one document.
     """
@@ -145,7 +146,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 25, whole_lines:
         for batch in batches:
             done = 0
             for texts in slices(batch.column("text")):
-                found = Passages(texts, min_words, whole_lines)
+                found = Passages(texts, min_words, line_words)
                 kept, removed = [], []
                 for i in range(len(texts)):
                     whole = batch.column("text")[done + i].as_py()
@@ -179,8 +180,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 25, whole_lines:
 
     docs = docs.select("doc_id", "text")
     columns = "digest long, doc_id long"
-    samples = store(docs.where("doc_id is not null").mapInArrow(_sampled(min_words, whole_lines), columns), "samples")
+    samples = store(docs.where("doc_id is not null").mapInArrow(_sampled(min_words, line_words), columns), "samples")
     hinted = docs.join(by_document(_in_several(samples)), "doc_id")
-    passages = store(hinted.mapInArrow(_candidates(min_words, whole_lines), columns), "passages")
+    passages = store(hinted.mapInArrow(_candidates(min_words, line_words), columns), "passages")
     known = by_document(_in_several(passages).where("doc_id > first"))
     return docs.join(known, "doc_id", "left").mapInArrow(cut, "doc_id long, text string, removed array<struct<start:long,end:long>>")
