@@ -15,7 +15,7 @@ TRIAGE_COLUMNS = ["request_id", "operation", "stage", "error_message", "error_de
 STAGE_COUNTS_SCHEMA = "operation STRING, stage STRING, requests BIGINT"
 
 
-def triaged_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
+def triaged_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The intake log as a stream of triaged requests, each request once.
 
     Birth dates are judged against the UTC date of ``received_at``, so a late
