@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from intakeflow.schemas import TABLES
+from intakeflow.streaming.calls import stream_alerts
 from intakeflow.streaming.intake import stream_intake, stream_triage_counts
 
 FILES = 3
@@ -34,7 +35,7 @@ def tables(spark) -> str:
     return folder
 
 
-@pytest.mark.parametrize("job, rows", [(stream_intake, 3), (stream_triage_counts, 1)])
+@pytest.mark.parametrize("job, rows", [(stream_intake, 3), (stream_triage_counts, 1), (stream_alerts, 1)])
 def test_a_run_takes_all_new_files_in_one_micro_batch(spark, tables, job, rows):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     assert job(spark, tables, out).count() == rows
