@@ -11,6 +11,7 @@ import pytest
 from intakeflow.schemas import TABLES
 from intakeflow.streaming.calls import stream_alerts
 from intakeflow.streaming.intake import stream_intake, stream_triage_counts
+from intakeflow.streaming.lookup import stream_lookup_accounts
 
 FILES = 3
 
@@ -35,7 +36,7 @@ def tables(spark) -> str:
     return folder
 
 
-@pytest.mark.parametrize("job, rows", [(stream_intake, 3), (stream_triage_counts, 1), (stream_alerts, 1)])
+@pytest.mark.parametrize("job, rows", [(stream_intake, 3), (stream_triage_counts, 1), (stream_alerts, 1), (stream_lookup_accounts, 3)])
 def test_a_run_takes_all_new_files_in_one_micro_batch(spark, tables, job, rows):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     assert job(spark, tables, out).count() == rows
