@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from intakeflow.schemas import TABLES
-from intakeflow.streaming.calls import stream_alerts, stream_reply_reconcile
+from intakeflow.streaming.calls import stream_alerts, stream_call_counters, stream_reply_reconcile
 from intakeflow.streaming.intake import stream_intake, stream_triage_counts
 from intakeflow.streaming.lookup import stream_lookup_accounts
 
@@ -36,7 +36,7 @@ def tables(spark) -> str:
     return folder
 
 
-@pytest.mark.parametrize("job, rows", [(stream_intake, 3), (stream_triage_counts, 1), (stream_alerts, 1), (stream_lookup_accounts, 3), (stream_reply_reconcile, 6)])
+@pytest.mark.parametrize("job, rows", [(stream_intake, 3), (stream_triage_counts, 1), (stream_alerts, 1), (stream_lookup_accounts, 3), (stream_reply_reconcile, 6), (stream_call_counters, 2)])
 def test_a_run_takes_all_new_files_in_one_micro_batch(spark, tables, job, rows):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     assert job(spark, tables, out).count() == rows
