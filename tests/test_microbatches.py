@@ -12,6 +12,7 @@ from intakeflow.schemas import TABLES
 from intakeflow.streaming.calls import stream_alerts, stream_call_counters, stream_reply_reconcile
 from intakeflow.streaming.intake import stream_intake, stream_triage_counts
 from intakeflow.streaming.lookup import stream_lookup_accounts
+from intakeflow.streaming.overdue import stream_overdue_replies
 
 FILES = 3
 
@@ -36,8 +37,23 @@ def tables(spark) -> str:
     return folder
 
 
-@pytest.mark.parametrize("job, rows", [(stream_intake, 3), (stream_triage_counts, 1), (stream_alerts, 1), (stream_lookup_accounts, 3), (stream_reply_reconcile, 6), (stream_call_counters, 2)])
+@pytest.mark.parametrize("job, rows", [(stream_intake, 3), (stream_triage_counts, 1), (stream_alerts, 1), (stream_lookup_accounts, 3), (stream_reply_reconcile, 6), (stream_call_counters, 2), (stream_overdue_replies, 3)])
 def test_a_run_takes_all_new_files_in_one_micro_batch(spark, tables, job, rows):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     assert job(spark, tables, out).count() == rows
     assert len(glob.glob(f"{out}/checkpoint/commits/[0-9]*")) == 1
+
+
+def test_a_reply_in_time_counts_in_whatever_order_new_files_are_read(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    at = dt.datetime(2024, 1, 1)
+
+    def add(name: str, *row) -> None:
+        spark.createDataFrame([row] if row else [], TABLES[name]).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+    add("intake_requests")
+    add("claimant_checks")
+    add("account_queries", 1, at, at, None, "account", None)
+    for request, days in ((8, 2), (9, 1), (1, 0)):  # the newest replies come first
+        add("reply_log", request, at + dt.timedelta(days=days), 200, None, None, 5)
+    assert stream_overdue_replies(spark, folder).count() == 0
