@@ -9,10 +9,12 @@ import tempfile
 import pytest
 
 from intakeflow.schemas import TABLES
+from intakeflow.session import configure
 from intakeflow.streaming.calls import stream_alerts, stream_call_counters, stream_reply_reconcile
 from intakeflow.streaming.intake import stream_intake, stream_triage_counts
 from intakeflow.streaming.lookup import stream_lookup_accounts
 from intakeflow.streaming.overdue import stream_overdue_replies
+from intakeflow.streaming.sources import read_stream
 
 FILES = 3
 
@@ -57,3 +59,13 @@ def test_a_reply_in_time_counts_in_whatever_order_new_files_are_read(spark):
     for request, days in ((8, 2), (9, 1), (1, 0)):  # the newest replies come first
         add("reply_log", request, at + dt.timedelta(days=days), 200, None, None, 5)
     assert stream_overdue_replies(spark, folder).count() == 0
+
+
+def test_a_micro_batch_has_more_splits_than_cores(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files, splits = 2 * spark.sparkContext.defaultParallelism, []
+    rows = spark.createDataFrame([(i, 200, None, None, 5) for i in range(files)], TABLES["replies"])
+    rows.repartitionByRange(files, "request_id").write.parquet(f"{folder}/replies.parquet")
+    stream = read_stream(configure(spark), folder, "replies").writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
+    stream.foreachBatch(lambda batch, _: splits.append(batch.rdd.getNumPartitions())).start().awaitTermination()
+    assert splits == [files]
