@@ -39,20 +39,35 @@ def application_paths() -> list[tuple[str, Field]]:
     return out
 
 
-def with_json_paths(df: DataFrame, doc_col: str, paths: list[str]) -> DataFrame:
-    """Add the JSON type (``_t_<path>``) and string value (``_s_<path>``) of each path of a parsed document.
+def _application_texts_schema() -> str:
+    """An application with every leaf as text."""
 
-    The type is a word of :func:`intakeflow.functions.json.json_type`.  The
-    two projections are kept apart so each path is looked up once per row.
-    """
+    def members(fields: list[Field]) -> str:
+        return ", ".join(
+            f"{sql.ident(f.json_name)}: " + (f"STRUCT<{members(NESTED_FIELDS[f.json_name])}>" if f.kind == "object" else "STRING") for f in fields
+        )
+
+    return f"STRUCT<{members(ROOT_FIELDS)}>"
+
+
+def with_json_types(df: DataFrame, doc_col: str, paths: list[str]) -> DataFrame:
+    """Add the JSON type (``_t_<path>``) of each path of a parsed document, a word of :func:`intakeflow.functions.json.json_type`."""
     doc = sql.ident(doc_col)
-    typed = df.withColumns(
+    return df.withColumns(
         {
             path_column("_t_", p): F.expr(json_type_sql(f"try_variant_get({doc}, {sql.lit('$.' + p)}, 'variant')"))
             for p in paths
         }
     )
-    return typed.withColumns(
+
+
+def with_json_paths(df: DataFrame, doc_col: str, paths: list[str]) -> DataFrame:
+    """Add the JSON type (``_t_<path>``) and string value (``_s_<path>``) of each path of a parsed document.
+
+    The two projections are kept apart so each path is looked up once per row.
+    """
+    doc = sql.ident(doc_col)
+    return with_json_types(df, doc_col, paths).withColumns(
         {
             path_column("_s_", p): F.expr(
                 f"CASE WHEN {sql.ident(path_column('_t_', p))} = 'string' "
@@ -132,7 +147,15 @@ def ingest_applications(df: DataFrame, body_col: str = "body") -> DataFrame:
     paths = application_paths()
     parsed = df.withColumn("_doc", parse_json_exact(F.col(body_col)))
     parsed = parsed.withColumn("_t_root", F.expr(json_type_sql("_doc")))
-    extracted = with_json_paths(parsed, "_doc", [p for p, _ in paths])
+    # All texts are read in one pass over the body; one lookup each costs several times as much.
+    typed = with_json_types(parsed, "_doc", [p for p, _ in paths]).withColumn("_texts", F.from_json(F.col(body_col), _application_texts_schema()))
+    extracted = typed.withColumns(
+        {
+            path_column("_s_", p): F.when(F.col(path_column("_t_", p)) == "string", F.col(f"_texts.{p}"))
+            for p, spec in paths
+            if spec.kind != "object"
+        }
+    )
     staged = extracted.withColumn("decode_failures", F.expr(decode_failures_sql("_doc", "_t_root")))
     error = F.expr(
         f"CASE WHEN _doc IS NULL THEN {sql.lit(NO_JSON)} WHEN size(decode_failures) > 0 THEN {sql.lit(BAD_SHAPE)} END"

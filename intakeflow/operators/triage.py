@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from intakeflow.operators.cleanse import normalize_applications
 from intakeflow.operators.ingest import BAD_SHAPE, NO_JSON, ingest_applications
 from intakeflow.functions import sql
-from intakeflow.operators.validate import CONTRACT_PREFIX, CONTRACT_SUFFIX, string_rule_sql, utc_date
+from intakeflow.operators.validate import CONTRACT_PREFIX, CONTRACT_SUFFIX, string_rule_items, utc_date
 from intakeflow.schemas import APPLICATION_CONTRACT, NESTED_FIELDS, ROOT_FIELDS
 
 INVALID_DATA = "Invalid data found in request"
@@ -34,16 +34,17 @@ def cleaned_record_violations(contract: dict = APPLICATION_CONTRACT) -> Column:
     with its required keys present and unknown keys dropped, so only the
     length and pattern rules can fail; absent optionals are not checked.
     """
-    parts = []
+    items = []
     props = contract["properties"]
     for spec in ROOT_FIELDS:
         if spec.kind == "object":
             sub = props[spec.json_name]["properties"]
             for inner in NESTED_FIELDS[spec.json_name]:
-                parts.append(string_rule_sql(sql.ident(inner.column), sub[inner.json_name], f"{spec.json_name}.{inner.json_name}"))
+                items.extend(string_rule_items(sql.ident(inner.column), sub[inner.json_name], f"{spec.json_name}.{inner.json_name}"))
         else:
-            parts.append(string_rule_sql(_record_value(spec.column), props[spec.json_name], spec.json_name))
-    return F.expr(f"array_sort(array_distinct({sql.concat_arrays(parts, 'string')}))")
+            items.extend(string_rule_items(_record_value(spec.column), props[spec.json_name], spec.json_name))
+    # Unlike array_compact and array_sort, these functions leave the rules to compiled code.
+    return F.expr(f"sort_array(array_except({sql.array_of(items, 'string')}, array(CAST(NULL AS string))))")
 
 
 def triage_applications(df: DataFrame, validate: bool = True, body_col: str = "body", as_of: Column | None = None) -> DataFrame:

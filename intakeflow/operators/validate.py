@@ -15,8 +15,8 @@ CONTRACT_PREFIX = "The following fields were either invalid or missing: ["
 CONTRACT_SUFFIX = "]"
 
 
-def string_rule_sql(text: str, rule: dict, path: str) -> str:
-    """SQL text: array of ``path:keyword`` for each length or pattern rule the text column breaks.
+def string_rule_items(text: str, rule: dict, path: str) -> list[str]:
+    """SQL texts, one for each length or pattern rule: ``path:keyword`` if the text column breaks it, else null.
 
     Lengths count code points; a null text breaks nothing.
     """
@@ -28,6 +28,12 @@ def string_rule_sql(text: str, rule: dict, path: str) -> str:
     if "pattern" in rule:
         pattern = sql.raw(ecma_to_java(rule["pattern"]))
         items.append(f"CASE WHEN NOT ({text} rlike {pattern}) THEN {sql.lit(path + ':pattern')} END")
+    return items
+
+
+def string_rule_sql(text: str, rule: dict, path: str) -> str:
+    """SQL text: array of the items of :func:`string_rule_items` that are broken."""
+    items = string_rule_items(text, rule, path)
     if not items:
         return sql.array_of([], "string")
     return f"array_compact(array({', '.join(items)}))"
