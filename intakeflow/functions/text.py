@@ -17,13 +17,15 @@ PROBE_NINO = "XX999999X"
 _EDGE_CONTROL = "".join(map(chr, range(0x21)))
 # Runs of two or more of space, tab, LF, VT, FF, CR.
 _WHITE_RUN = r"[ \t\n\x0B\f\r]{2,}"
+# Only texts with a control character, two spaces in a row or a space at an end can change when cleaned.
+_MAY_CHANGE = r"[\x00-\x1F]|  |^ | \z"
 
 
 def clean(col: Column) -> Column:
     """Tabs, LF and CR become spaces, the ends are trimmed, white-space runs collapse to one space."""
     spaced = F.translate(col, "\t\n\r", "   ")
     trimmed = F.btrim(spaced, F.lit(_EDGE_CONTROL))
-    return F.regexp_replace(trimmed, _WHITE_RUN, " ")
+    return F.when(col.rlike(_MAY_CHANGE), F.regexp_replace(trimmed, _WHITE_RUN, " ")).otherwise(col)
 
 
 def squeeze(col: Column) -> Column:
