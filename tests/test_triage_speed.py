@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from intakeflow.functions.text import clean
 from intakeflow.operators.triage import triage_applications
 from intakeflow.schemas import TABLES
+from intakeflow.session import configure
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +37,7 @@ def test_cleaning_passes_over_texts_that_it_cannot_change(spark):
     rows = spark.createDataFrame([(t,) for t in texts] + [(None,)], "text string").select("text", clean(F.col("text")).alias("cleaned"))
     assert "RLIKE" in rows._jdf.queryExecution().optimizedPlan().toString()
     assert [r.cleaned for r in rows.collect()] == [*map(cleaned, texts), None]
+
+
+def test_long_rules_are_split_into_methods_that_the_jvm_compiles(spark):
+    assert int(configure(spark).conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
